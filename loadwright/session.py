@@ -27,18 +27,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     folder of its own; a cluster session without it is an error, because a
     machine-local folder would be lost with its executor.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         if not is_local(spark):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at a folder that every executor can reach"
             )
-        root = tempfile.mkdtemp(prefix="loadwright-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="loadwright-"))
+        root = sc.getCheckpointDir()
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
