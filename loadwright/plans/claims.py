@@ -193,3 +193,34 @@ def split_and_publish_claims(
     db = run_database(spark, database)
     rel = conn or embedded_derby(spark)
     return split_and_publish(_claims(spark, folder), "id", rel, db, seed=seed)
+
+
+def claims_per_policyholder(spark: SparkSession, folder: str) -> DataFrame:
+    """Per policyholder in the people source: claim rows, distinct claim ids, ids with a
+    claim and the total paid amount, from the claim source (zeros when none).
+
+    Claims are aggregated per ``people_id`` before the join, so a policyholder
+    owning a large share of the claims (a fleet) is reduced to one row by
+    map-side partial aggregation and never skews the join.
+    """
+    from loadwright.plans.common import PEOPLE_SOURCE
+
+    first = dedup_keep_first(_claims(spark, folder), ["id"], ["file_seq"]).select(
+        "people_id", "id", "claim_flag", money_to_long("claim_amount").alias("amount")
+    )
+    per_person = _claims(spark, folder).groupBy("people_id").agg(
+        F.count(F.lit(1)).alias("n_claim_rows"), F.count_distinct("id").alias("n_claim_ids")
+    )
+    flagged = first.where(F.col("claim_flag") == 1).groupBy("people_id").agg(
+        F.count(F.lit(1)).alias("n_ids_with_claim"), F.sum("amount").alias("paid_amount")
+    )
+    people = read(spark, folder, PEOPLE_SOURCE).select("people_id", "full_name")
+    out = people.join(per_person, "people_id", "left").join(flagged, "people_id", "left")
+    return out.select(
+        "people_id",
+        "full_name",
+        F.coalesce("n_claim_rows", F.lit(0)).cast("bigint").alias("n_claim_rows"),
+        F.coalesce("n_claim_ids", F.lit(0)).cast("bigint").alias("n_claim_ids"),
+        F.coalesce("n_ids_with_claim", F.lit(0)).cast("bigint").alias("n_ids_with_claim"),
+        F.coalesce("paid_amount", F.lit(0)).cast("bigint").alias("paid_amount"),
+    )

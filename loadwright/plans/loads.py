@@ -74,6 +74,33 @@ def incremental_load_by_mark(source: DataFrame, table: str, col: str) -> DataFra
     return spark.table(table)
 
 
+def incremental_load_by_mark_from_jdbc(
+    spark: SparkSession,
+    conn: JdbcConn,
+    source_table: str,
+    table: str,
+    col: str,
+    num_partitions: int = 8,
+) -> DataFrame:
+    """The high-water-mark load with a relational source, read in parallel ranges.
+
+    The mark comes from the committed warehouse table.  The database reports the
+    smallest and largest ``col`` above the mark, and the read is split into
+    ranges between those, so the new rows spread over every range instead of
+    falling into the last one.  The mark filter is pushed into each range's
+    SQL, so only rows above it leave the database.
+    """
+    from loadwright.sources.jdbc import jdbc_bounds
+
+    mark = high_water_mark_value(spark.table(table), col) if spark.catalog.tableExists(table) else None
+    bounds = jdbc_bounds(spark, conn, source_table, col, above=mark)
+    if bounds[0] is None:
+        source = jdbc_table_scan(spark, conn, source_table)
+    else:
+        source = jdbc_table_scan(spark, conn, source_table, col, num_partitions, bounds=bounds)
+    return incremental_load_by_mark(source, table, col)
+
+
 def merge_keep_first(
     source: DataFrame,
     table: str,
