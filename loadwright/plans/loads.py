@@ -193,6 +193,29 @@ def split_and_publish(
     return result
 
 
+def clean_csv_and_publish(
+    spark: SparkSession,
+    path: str,
+    keys: Sequence[str],
+    conn: JdbcConn,
+    table: str,
+    schema=None,
+    multiline: bool = False,
+) -> DataFrame:
+    """Read CSV files, keep the first row per key in file order, replace a relational
+    table with the result (no index column) and read it back.
+
+    File order is recovered from the scan itself (file, split start, row
+    position), so "first" holds when a file is read in several splits.
+    """
+    from loadwright.operators.dedup import dedup_keep_first
+    from loadwright.sources.files import csv_scan
+
+    rows = csv_scan(spark, path, schema=schema, with_order=True, multiline=multiline)
+    first = dedup_keep_first(rows, keys, ["_file", "_block", "_row"]).drop("_file", "_block", "_row")
+    return publish_relational(first, conn, table)
+
+
 def publish_relational(df: DataFrame, conn: JdbcConn, table: str, materialize: bool = True) -> DataFrame:
     """Replace a relational table with ``df`` and read it back (column names kept)."""
     jdbc_overwrite(df, conn, table, materialize=materialize)

@@ -161,3 +161,27 @@ def test_csv_scan_quotes_tokens_and_order(spark, scratch):
     assert got == sorted([(1, "a, b", None), (2, 'say "hi"', None), (3, "two\nlines", 5)], key=str)
     ordered = csv_scan(spark, path, schema="ID bigint, NAME string, AMT int", with_order=True, multiline=True)
     assert [r.ID for r in ordered.orderBy("_file", "_block", "_row").collect()] == [1, 2, 3]
+
+
+def test_clean_csv_file_keeps_first_row_per_key_across_splits(spark, scratch):
+    from loadwright.plans.loads import clean_csv_and_publish
+
+    folder = os.path.join(scratch, "csv")
+    os.makedirs(folder)
+    # Made-up export rows: key 1 and the empty key repeat, later rows must lose.
+    with open(os.path.join(folder, "a.csv"), "w") as f:
+        f.write("ID,V\n")
+        for i in range(3000):
+            f.write(f"{i % 1000 if i % 7 else 1},row{i}\n")
+        f.write(",first-null\n,second-null\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        out = clean_csv_and_publish(spark, folder, ["ID"], embedded_derby(spark, "csvclean"), "clean")
+        got = {r.ID: r.V for r in out.collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    expected = {}
+    for i in range(3000):
+        expected.setdefault(i % 1000 if i % 7 else 1, f"row{i}")
+    expected[None] = "first-null"
+    assert got == expected

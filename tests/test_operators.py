@@ -152,3 +152,20 @@ def test_changed_columns(spark):
     tgt = spark.createDataFrame([(1, "a", None), (2, "B", "x"), (3, "c", None)], "k int, p string, q string")
     got = {r.k: r.changed_columns for r in changed_columns(src, tgt, "k").collect()}
     assert got == {2: ["p"], 3: ["q"]}
+
+
+def test_hot_key_holding_a_third_of_rows(spark):
+    # Key -1 holds a third of the rows; results must be exact and whole.
+    rows = [(-1 if i % 3 == 0 else i, i, "v" if i % 5 else None) for i in range(3000)]
+    df = spark.createDataFrame(rows, "k int, seq int, v string").repartition(6)
+    first = {r.k: r.seq for r in dedup_keep_first(df, ["k"], ["seq"]).collect()}
+    want = {}
+    for k, s, _ in rows:
+        want[k] = min(s, want.get(k, s))
+    assert first == want
+    counts = Counter(k for k, _, _ in rows)
+    assert duplicate_key_rows(df, ["k"]).count() == sum(c for c in counts.values() if c > 1)
+    rec = {r.k: (r.n_source, r.status) for r in reconcile_by_key(df, df.where("k = -1"), "k").collect()}
+    assert rec[-1] == (1000, "same") and rec[1] == (1, "source_only")
+    report = dedup_report(df, "k").first()
+    assert report.n_rows == 3000 and report.n_ids == len(counts) and report.n_rows_repeated_id == 1000
