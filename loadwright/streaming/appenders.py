@@ -17,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loadwright.operators.dedup import dedup_keep_first
@@ -24,12 +25,32 @@ from loadwright.operators.joins import anti_join_new_rows
 from loadwright.sinks.catalog import table_append_by_name
 
 
+def known_keys(target: DataFrame, batch_keys: DataFrame, keys: Sequence[str], max_broadcast_keys: int) -> DataFrame:
+    """The target's keys that also occur in the batch.
+
+    A micro-batch is small next to the table it feeds, so when its distinct
+    keys number at most ``max_broadcast_keys`` they are broadcast and the
+    table's key column is filtered where it is scanned, without shuffling it.
+    Beyond that bound the whole key column is used and Spark shuffles both sides.
+    """
+    tk = target.select(*keys)
+    if batch_keys.count() > max_broadcast_keys:
+        return tk
+    bk = batch_keys.toDF(*[f"__b_{k}" for k in keys])
+    cond = None
+    for k in keys:
+        c = tk[k].eqNullSafe(bk[f"__b_{k}"])
+        cond = c if cond is None else cond & c
+    return tk.join(F.broadcast(bk), cond, "left_semi")
+
+
 def first_row_per_key_appender(
     table: str,
     keys: Sequence[str],
     order_by: Sequence[Column | str],
     prepare: Callable[[DataFrame], DataFrame] | None = None,
     output_columns: Sequence[str] | None = None,
+    max_broadcast_keys: int = 2_000_000,
 ) -> Callable[[DataFrame, int], None]:
     """The ``foreachBatch`` function: append each unseen key's first row to ``table``.
 
@@ -43,10 +64,17 @@ def first_row_per_key_appender(
         first = dedup_keep_first(rows, keys, order_by)
         if output_columns:
             first = first.select(*output_columns)
-        if spark.catalog.tableExists(table):
+        if not spark.catalog.tableExists(table):
+            table_append_by_name(first, table)
+            return
+        first = first.persist()
+        try:
             target = spark.table(table)
-            first = anti_join_new_rows(first, target, keys, null_safe=True).select(*target.columns)
-        table_append_by_name(first, table)
+            seen = known_keys(target, first.select(*keys).distinct(), keys, max_broadcast_keys)
+            new = anti_join_new_rows(first, seen, keys, null_safe=True).select(*target.columns)
+            table_append_by_name(new, table)
+        finally:
+            first.unpersist()
 
     return append_batch
 
@@ -59,6 +87,7 @@ def start_new_key_appender(
     checkpoint_location: str,
     prepare: Callable[[DataFrame], DataFrame] | None = None,
     output_columns: Sequence[str] | None = None,
+    max_broadcast_keys: int = 2_000_000,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
@@ -70,7 +99,7 @@ def start_new_key_appender(
     """
     writer = (
         source.writeStream.foreachBatch(
-            first_row_per_key_appender(table, keys, order_by, prepare, output_columns)
+            first_row_per_key_appender(table, keys, order_by, prepare, output_columns, max_broadcast_keys)
         )
         .option("checkpointLocation", checkpoint_location)
     )
