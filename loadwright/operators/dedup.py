@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadwright.functions.digest import digest_supported, row_digest
+
 
 def _cols(df: DataFrame) -> list[Column]:
     return [F.col(f"`{c}`") for c in df.columns]
@@ -53,12 +55,26 @@ def whole_row_counts(df: DataFrame) -> DataFrame:
     return df.groupBy(*_cols(df)).agg(F.count(F.lit(1)).alias("__n"))
 
 
-def duplicate_row_counts(df: DataFrame) -> DataFrame:
+def _row_groups(df: DataFrame, key: str | None, by_digest: bool) -> DataFrame:
+    """Distinct whole rows as groups with their count ``__n`` (and ``key`` when given).
+
+    With ``by_digest`` (and column types it supports) a row is represented by
+    its SHA-256 digest, so only the key and 32 bytes per row are shuffled.
+    """
+    if by_digest and digest_supported(df):
+        lead = [F.col(key).alias(key)] if key else []
+        return df.select(*lead, row_digest(df).alias("__digest")).groupBy(*([key] if key else []), "__digest").agg(
+            F.count(F.lit(1)).alias("__n")
+        )
+    return whole_row_counts(df)
+
+
+def duplicate_row_counts(df: DataFrame, by_digest: bool = True) -> DataFrame:
     """Rows ``is_duplicate=false`` with ``n`` distinct rows and ``is_duplicate=true`` with
     ``n`` surplus copies; a class with no rows is omitted.  The two add up to the
     row count.
     """
-    totals = whole_row_counts(df).agg(
+    totals = _row_groups(df, None, by_digest).agg(
         F.count(F.lit(1)).alias("distinct_rows"), F.coalesce(F.sum("__n"), F.lit(0)).alias("rows")
     )
     pairs = F.array(
@@ -84,7 +100,7 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def dedup_report(df: DataFrame, key: str) -> DataFrame:
+def dedup_report(df: DataFrame, key: str, by_digest: bool = True) -> DataFrame:
     """One row: ``n_rows``, ``n_distinct_rows``, ``n_ids`` (NULL counting as one),
     ``n_repeated_ids`` and ``n_rows_repeated_id``.
 
@@ -92,7 +108,7 @@ def dedup_report(df: DataFrame, key: str) -> DataFrame:
     (giving the distinct-row count), then keys over the distinct rows, whose
     summed counts give rows per key.
     """
-    rows = whole_row_counts(df)
+    rows = _row_groups(df, key, by_digest)
     per_key = rows.groupBy(key).agg(F.sum("__n").alias("__rows"), F.count(F.lit(1)).alias("__variants"))
     return per_key.agg(
         F.coalesce(F.sum("__rows"), F.lit(0)).cast("bigint").alias("n_rows"),

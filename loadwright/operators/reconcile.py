@@ -7,21 +7,33 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadwright.functions.digest import digest_supported, row_digest
 
-def reconcile_by_key(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
+
+def reconcile_by_key(source: DataFrame, target: DataFrame, key: str, by_digest: bool = True) -> DataFrame:
     """One row per key found in either table: ``n_source``, ``n_target`` and ``status``.
 
     ``status`` is ``source_only``, ``target_only``, ``same`` (the two multisets of
     whole rows for the key are equal, NULL equal to NULL) or ``changed``.
 
     Both tables are stacked and counted per distinct whole row, then per key;
-    both steps are aggregations with map-side combining, so the comparison is
-    exact without collecting any key's rows into a list and without a join.
+    both steps are aggregations with map-side combining, so no key's rows are
+    collected into a list and no join is needed.  With ``by_digest`` (when the
+    column types allow it) rows are grouped by key and a SHA-256 row digest, so
+    the first shuffle carries 40 bytes per row instead of the whole row; set it
+    to False to group by the columns themselves.
     """
     cols = source.columns
-    s = source.select(*cols, F.lit(1).alias("__s"), F.lit(0).alias("__t"))
-    t = target.select(*cols, F.lit(0).alias("__s"), F.lit(1).alias("__t"))
-    per_row = s.unionByName(t).groupBy(*cols).agg(F.sum("__s").alias("__cs"), F.sum("__t").alias("__ct"))
+    target = target.select(*cols)
+    if by_digest and digest_supported(source):
+        s = source.select(key, row_digest(source, cols).alias("__digest"), F.lit(1).alias("__s"), F.lit(0).alias("__t"))
+        t = target.select(key, row_digest(target, cols).alias("__digest"), F.lit(0).alias("__s"), F.lit(1).alias("__t"))
+        keys = [key, "__digest"]
+    else:
+        s = source.select(*cols, F.lit(1).alias("__s"), F.lit(0).alias("__t"))
+        t = target.select(*cols, F.lit(0).alias("__s"), F.lit(1).alias("__t"))
+        keys = cols
+    per_row = s.unionByName(t).groupBy(*keys).agg(F.sum("__s").alias("__cs"), F.sum("__t").alias("__ct"))
     per_key = per_row.groupBy(key).agg(
         F.sum("__cs").cast("bigint").alias("n_source"),
         F.sum("__ct").cast("bigint").alias("n_target"),

@@ -169,3 +169,23 @@ def test_hot_key_holding_a_third_of_rows(spark):
     assert rec[-1] == (1000, "same") and rec[1] == (1, "source_only")
     report = dedup_report(df, "k").first()
     assert report.n_rows == 3000 and report.n_ids == len(counts) and report.n_rows_repeated_id == 1000
+
+
+def test_digest_and_full_row_paths_agree(spark, odd):
+    from loadwright.sources.files import parquet_table
+
+    src = parquet_table(spark, odd, "claim_records")
+    tgt = parquet_table(spark, odd, "claims_loaded")
+    a = sorted(tuple(r) for r in reconcile_by_key(src, tgt, "id", by_digest=True).collect())
+    b = sorted(tuple(r) for r in reconcile_by_key(src, tgt, "id", by_digest=False).collect())
+    assert a == b
+    assert dedup_report(src, "id", True).collect() == dedup_report(src, "id", False).collect()
+    assert sorted(duplicate_row_counts(src, True).collect()) == sorted(duplicate_row_counts(src, False).collect())
+
+
+def test_digest_separates_null_from_text_and_shifted_values(spark):
+    from loadwright.functions.digest import row_digest
+
+    df = spark.createDataFrame([("a", "bc"), ("ab", "c"), (None, "N"), ("N", None), ("", None), (None, "")], "x string, y string")
+    digests = [r[0] for r in df.select(row_digest(df)).collect()]
+    assert len(set(digests)) == len(digests)
