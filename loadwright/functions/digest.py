@@ -1,10 +1,12 @@
 """A fixed-width digest of a whole row, for counting equal rows cheaply.
 
-Each value is written as text with a length prefix (``V<len>:<text>``) and a
-NULL as ``N``; the pieces are concatenated in column order.  That encoding is
-injective, so two rows share a digest only if they are equal (NULL equal to
-NULL) or SHA-256 collides.  Grouping by the 32-byte digest instead of by every
-column keeps wide text columns out of the shuffle.
+The digest is two 64-bit xxHash values of the row's typed values, each
+started from a different salt, together with a bitmask of which columns are
+NULL (Spark's hash skips NULLs, so without the mask ``(NULL, 'x')`` and
+``('x', NULL)`` would hash alike).  Values are hashed one column at a time,
+so shifting text between columns changes the hash.  Grouping by the 16-byte
+digest instead of by every column keeps wide text columns out of the shuffle;
+two different rows share a digest with probability about 2^-128.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    BinaryType,
     BooleanType,
     DateType,
     DecimalType,
@@ -23,19 +26,34 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-# Types whose text form is exact, so equal text means equal values.
-_EXACT_TEXT = (BooleanType, DateType, DecimalType, IntegralType, StringType, TimestampNTZType, TimestampType)
+# Types whose hash equality matches grouping equality (floating point is left
+# out: grouping treats -0.0 and 0.0 as equal, their hashes differ).
+_HASHABLE = (BinaryType, BooleanType, DateType, DecimalType, IntegralType, StringType, TimestampNTZType, TimestampType)
+_MASK_BITS = 62
 
 
 def digest_supported(df: DataFrame, columns: Sequence[str] | None = None) -> bool:
     names = set(columns or df.columns)
-    return all(isinstance(f.dataType, _EXACT_TEXT) for f in df.schema.fields if f.name in names)
+    return all(isinstance(f.dataType, _HASHABLE) for f in df.schema.fields if f.name in names)
+
+
+def _null_masks(names: Sequence[str]) -> list[Column]:
+    masks = []
+    for start in range(0, len(names), _MASK_BITS):
+        mask = F.lit(0).cast("bigint")
+        for bit, name in enumerate(names[start : start + _MASK_BITS]):
+            flag = F.when(F.col(f"`{name}`").isNull(), F.lit(1 << bit)).otherwise(F.lit(0)).cast("bigint")
+            mask = mask.bitwiseOR(flag)
+        masks.append(mask)
+    return masks
 
 
 def row_digest(df: DataFrame, columns: Sequence[str] | None = None) -> Column:
-    """32-byte SHA-256 digest of the given columns (all by default) of each row."""
-    parts = []
-    for name in columns or df.columns:
-        text = F.col(f"`{name}`").cast("string")
-        parts.append(F.when(text.isNull(), F.lit("N")).otherwise(F.concat(F.lit("V"), F.length(text).cast("string"), F.lit(":"), text)))
-    return F.unhex(F.sha2(F.concat(*parts), 256))
+    """128-bit digest (a struct of two longs) of the given columns (all by default) of each row."""
+    names = list(columns or df.columns)
+    values = [F.col(f"`{n}`") for n in names]
+    masks = _null_masks(names)
+    return F.struct(
+        F.xxhash64(F.lit("row-digest-1"), *masks, *values).alias("h1"),
+        F.xxhash64(F.lit("row-digest-2"), *masks, *values).alias("h2"),
+    )

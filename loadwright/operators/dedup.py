@@ -59,7 +59,7 @@ def _row_groups(df: DataFrame, key: str | None, by_digest: bool) -> DataFrame:
     """Distinct whole rows as groups with their count ``__n`` (and ``key`` when given).
 
     With ``by_digest`` (and column types it supports) a row is represented by
-    its SHA-256 digest, so only the key and 32 bytes per row are shuffled.
+    its 128-bit digest, so only the key and 16 bytes per row are shuffled.
     """
     if by_digest and digest_supported(df):
         lead = [F.col(key).alias(key)] if key else []

@@ -19,8 +19,8 @@ def reconcile_by_key(source: DataFrame, target: DataFrame, key: str, by_digest:
     Both tables are stacked and counted per distinct whole row, then per key;
     both steps are aggregations with map-side combining, so no key's rows are
     collected into a list and no join is needed.  With ``by_digest`` (when the
-    column types allow it) rows are grouped by key and a SHA-256 row digest, so
-    the first shuffle carries 40 bytes per row instead of the whole row; set it
+    column types allow it) rows are grouped by key and a 128-bit row digest, so
+    the first shuffle carries the key and 16 bytes per row instead of the whole row; set it
     to False to group by the columns themselves.
     """
     cols = source.columns
