@@ -91,7 +91,9 @@ def fit_logistic(
 ) -> LogisticRegressionModel:
     """Unregularised logistic regression with an intercept, standardised while fitting.
 
-    Coefficients come back on the original feature scale.
+    Coefficients come back on the original feature scale.  The prepared rows
+    are persisted for the duration of the (eager) fit, so the features are
+    computed once even though fitting reads them several times.
     """
     data = train.select(
         array_to_vector(F.col(features_col)).alias("features"), F.col(label_col).cast("double").alias("label")
@@ -107,7 +109,11 @@ def fit_logistic(
         threshold=0.5,
         family="binomial",
     )
-    return lr.fit(data)
+    data = data.persist()
+    try:
+        return lr.fit(data)
+    finally:
+        data.unpersist()
 
 
 def coefficient_table(
