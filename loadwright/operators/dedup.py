@@ -84,15 +84,26 @@ def duplicate_row_counts(df: DataFrame, by_digest: bool = True) -> DataFrame:
     return totals.select(F.inline(pairs)).where(F.col("n") > 0)
 
 
-def repeated_rows(df: DataFrame) -> DataFrame:
+def repeated_rows(df: DataFrame, chunk: int = 10000) -> DataFrame:
     """For each distinct row occurring n times, n - 1 copies of it.
 
     Together with :func:`distinct_rows` this gives back the input as a multiset.
+    The copies of one row are produced in chunks of at most ``chunk`` rows that
+    are spread over the tasks first, so a row repeated millions of times is not
+    expanded by a single task.
     """
     counted = whole_row_counts(df).where(F.col("__n") > 1)
-    return counted.select(*df.columns, F.explode(F.sequence(F.lit(2), F.col("__n"))).alias("__copy")).drop(
-        "__copy"
+    surplus = F.col("__n") - 1
+    chunks = counted.select(
+        *_cols(df), surplus.alias("__surplus"), F.explode(F.sequence(F.lit(0), F.floor((surplus - 1) / chunk))).alias("__c")
     )
+    sized = chunks.select(
+        *_cols(df), "__c", F.least(F.lit(chunk).cast("bigint"), F.col("__surplus") - F.col("__c") * chunk).alias("__m")
+    )
+    # Hash on the chunk number too, so the chunks of one row go to different tasks.
+    spread = sized.repartition(F.col("__c"), *_cols(df))
+    copies = F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("__m"))).alias("__copy")
+    return spread.select(*_cols(df), copies).drop("__copy")
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:

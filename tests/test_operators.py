@@ -1,6 +1,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -189,3 +190,9 @@ def test_digest_separates_null_from_text_and_shifted_values(spark):
     df = spark.createDataFrame([("a", "bc"), ("ab", "c"), (None, "N"), ("N", None), ("", None), (None, "")], "x string, y string")
     digests = [r[0] for r in df.select(row_digest(df)).collect()]
     assert len(set(digests)) == len(digests)
+
+
+def test_repeated_rows_of_a_very_hot_row_are_exact(spark):
+    df = spark.range(25003).select(F.lit("hot").alias("x")).union(spark.createDataFrame([("a",), ("a",), ("b",)], "x string"))
+    got = Counter(r.x for r in repeated_rows(df, chunk=1000).collect())
+    assert got == Counter({"hot": 25002, "a": 1})
