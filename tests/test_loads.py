@@ -185,3 +185,14 @@ def test_clean_csv_file_keeps_first_row_per_key_across_splits(spark, scratch):
         expected.setdefault(i % 1000 if i % 7 else 1, f"row{i}")
     expected[None] = "first-null"
     assert got == expected
+
+
+def test_interrupted_swap_is_completed_by_the_next_merge(spark):
+    db = fresh_db(spark)
+    table = f"{db}.t"
+    # State after a merge stopped between dropping the old table and renaming the new one.
+    table_overwrite(spark.createDataFrame([(1, 2, "merged")], "id int, seq int, v string"), f"{db}.t__replacement_0a1b2c")
+    src = spark.createDataFrame([(1, 2, "merged"), (3, 1, "new")], "id int, seq int, v string")
+    out = upsert_latest_source_version(src, table, "id", "seq")
+    assert rows(out, "id", "v") == [(1, "merged"), (3, "new")]
+    assert [r.tableName for r in spark.sql(f"SHOW TABLES IN {db}").collect()] == ["t"]
