@@ -216,7 +216,7 @@ def clean_csv_and_publish(
     return publish_relational(first, conn, table)
 
 
-def publish_relational(df: DataFrame, conn: JdbcConn, table: str, materialize: bool = True) -> DataFrame:
+def publish_relational(df: DataFrame, conn: JdbcConn, table: str, materialize: bool = False) -> DataFrame:
     """Replace a relational table with ``df`` and read it back (column names kept)."""
     jdbc_overwrite(df, conn, table, materialize=materialize)
     return jdbc_table_scan(df.sparkSession, conn, table).select(*df.columns)

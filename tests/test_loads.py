@@ -196,3 +196,16 @@ def test_interrupted_swap_is_completed_by_the_next_merge(spark):
     out = upsert_latest_source_version(src, table, "id", "seq")
     assert rows(out, "id", "v") == [(1, "merged"), (3, "new")]
     assert [r.tableName for r in spark.sql(f"SHOW TABLES IN {db}").collect()] == ["t"]
+
+
+def test_failed_relational_replace_keeps_the_old_table(spark):
+    conn = embedded_derby(spark, "keepold")
+    jdbc_overwrite(spark.createDataFrame([(1, "old")], "k int, v string"), conn, "kept")
+    failing = spark.range(0, 500, numPartitions=4).select(
+        F.col("id").alias("k"), F.when(F.col("id") == 450, F.raise_error(F.lit("stop"))).otherwise(F.lit("new")).alias("v")
+    )
+    with pytest.raises(Exception):
+        jdbc_overwrite(failing, conn, "kept")
+    assert rows(jdbc_table_scan(spark, conn, "kept"), "k", "v") == [(1, "old")]
+    jdbc_overwrite(spark.createDataFrame([(2, "new")], "k int, v string"), conn, "kept")
+    assert rows(jdbc_table_scan(spark, conn, "kept"), "k", "v") == [(2, "new")]
