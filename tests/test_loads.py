@@ -14,7 +14,7 @@ from loadwright.plans.loads import (
     upsert_newer_wins,
 )
 from loadwright.sinks import jdbc_overwrite, replace_table_with, table_append_by_name, table_append_by_position, table_overwrite
-from loadwright.sources import JdbcConn, csv_scan, jdbc_table_scan, embedded_derby
+from loadwright.sources import JdbcConn, csv_scan, embedded_derby, jdbc_query_scan, jdbc_table_scan
 
 
 def fresh_db(spark):
@@ -207,5 +207,7 @@ def test_failed_relational_replace_keeps_the_old_table(spark):
     with pytest.raises(Exception):
         jdbc_overwrite(failing, conn, "kept")
     assert rows(jdbc_table_scan(spark, conn, "kept"), "k", "v") == [(1, "old")]
+    leftover = jdbc_query_scan(spark, conn, "SELECT TABLENAME FROM SYS.SYSTABLES WHERE TABLETYPE = 'T'")
+    assert [r[0] for r in leftover.collect()] == ["KEPT"]
     jdbc_overwrite(spark.createDataFrame([(2, "new")], "k int, v string"), conn, "kept")
     assert rows(jdbc_table_scan(spark, conn, "kept"), "k", "v") == [(2, "new")]
