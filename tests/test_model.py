@@ -88,3 +88,10 @@ def test_training_report_and_evaluation(spark, sf001):
     assert [r.term for r in coef][0] == "intercept" and len(coef) == 18
     metrics = {r.metric: r.value for r in model.evaluate_claim_model(spark, sf001).collect()}
     assert set(metrics) == {"n_test", "positive_rate", "accuracy", "auc"} and metrics["auc"] >= 0.65
+
+
+def test_export_claims_scored_with_saved_model(spark, sf001):
+    scored = model.score_export_claims(spark, sf001)
+    assert scored.columns == ["ID", "label", "raw_prediction", "probability", "prediction"]
+    assert scored.where("ID IS NULL").count() == 0
+    assert auc(scored) >= 0.65
