@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import OneHotEncoder, StringIndexer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,19 +60,21 @@ def evaluate_claim_model(spark: SparkSession, folder: str) -> DataFrame:
 def fit_claim_rate_by_car_type(spark: SparkSession, folder: str) -> DataFrame:
     """Each car type's fitted claim probability from a model on car-type indicators only.
 
-    The alphabetically first type is the baseline (no indicator of its own).
+    The alphabetically first type is the baseline (no indicator of its own);
+    every other type, and a missing (NULL) type, gets a 0/1 indicator.  With one
+    parameter per group the fitted probability is the group's claim rate.
     """
     first = dedup_keep_first(read(spark, folder, CLAIMS_SOURCE), ["id"], ["file_seq"]).select(
         "car_type", F.col("claim_flag").cast("int").alias("label")
     )
     indexer = StringIndexer(
-        inputCol="car_type", outputCol="__type_index", stringOrderType="alphabetDesc", handleInvalid="skip"
-    )
-    indexed = indexer.fit(first).transform(first)
-    encoded = OneHotEncoder(inputCols=["__type_index"], outputCols=["__onehot"], dropLast=True).fit(indexed)
-    rows = encoded.transform(indexed).withColumn("features", vector_to_array("__onehot"))
-    model = fit_logistic(rows)
-    scored = score(model, rows.select("car_type", "label", "features"))
+        inputCol="car_type", outputCol="__type_index", stringOrderType="alphabetAsc", handleInvalid="keep"
+    ).fit(first)
+    # Index 0 is the baseline; the last index (one past the labels) holds NULL types.
+    n_labels = len(indexer.labels)
+    indicators = F.array(*[(F.col("__type_index") == F.lit(float(i))).cast("double") for i in range(1, n_labels + 1)])
+    rows = indexer.transform(first).select("car_type", "label", indicators.alias("features"))
+    scored = score(fit_logistic(rows), rows)
     return scored.groupBy("car_type").agg(F.avg("probability").alias("probability"))
 
 

@@ -70,13 +70,19 @@ def test_saved_model_scores_identically(spark, features, scratch):
     assert all(abs(before[k] - after[k]) <= 1e-9 * max(1.0, abs(before[k])) for k in before)
 
 
-def test_car_type_rates_equal_group_means(spark, sf001):
-    got = {r.car_type: r.probability for r in model.fit_claim_rate_by_car_type(spark, sf001).collect()}
-    first = spark.read.parquet(f"{sf001}/claim_records.parquet").createOrReplaceTempView("cr")
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_car_type_rates_equal_group_means(spark, data_root, folder_name):
+    import os
+
+    folder = os.path.join(data_root, folder_name)
+    if not os.path.isdir(folder):
+        pytest.skip("table folder missing")
+    got = {r.car_type: r.probability for r in model.fit_claim_rate_by_car_type(spark, folder).collect()}
+    spark.read.parquet(f"{folder}/claim_records.parquet").createOrReplaceTempView("cr")
     means = {
         r.car_type: r.m
         for r in spark.sql(
-            "SELECT car_type, avg(claim_flag) AS m FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY file_seq) rn FROM cr) WHERE rn = 1 AND car_type IS NOT NULL GROUP BY car_type"
+            "SELECT car_type, avg(claim_flag) AS m FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY file_seq) rn FROM cr) WHERE rn = 1 GROUP BY car_type"
         ).collect()
     }
     assert got.keys() == means.keys()
