@@ -42,7 +42,11 @@ def test_preview_and_profile_keep_column_order(spark, sf001):
     assert approx == names
 
 
-def test_approximate_counts_are_close(spark, sf001):
+@pytest.mark.parametrize("folder_name", FOLDERS)
+def test_approximate_counts_are_close(spark, data_root, folder_name):
+    sf001 = os.path.join(data_root, folder_name)
+    if not os.path.isdir(sf001):
+        pytest.skip("table folder missing")
     src = spark.read.parquet(f"{sf001}/claim_records.parquet")
     for r in claims.approx_claims_column_profile(spark, sf001).collect():
         exact = src.select(r.column_name).where(f"`{r.column_name}` IS NOT NULL").distinct().count()
