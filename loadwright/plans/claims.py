@@ -224,3 +224,12 @@ def claims_per_policyholder(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce("n_ids_with_claim", F.lit(0)).cast("bigint").alias("n_ids_with_claim"),
         F.coalesce("paid_amount", F.lit(0)).cast("bigint").alias("paid_amount"),
     )
+
+
+def late_claim_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Claim rows received after a row with a larger claim id: the rows a high-water-mark
+    load on id would skip, with how late each arrived."""
+    from loadwright.operators.arrivals import late_arrivals
+
+    late = late_arrivals(_claims(spark, folder), "id", "received_at")
+    return late.select("id", "file_seq", "received_at", "earliest_later_key_at", "late_by_micros")

@@ -196,3 +196,25 @@ def test_repeated_rows_of_a_very_hot_row_are_exact(spark):
     df = spark.range(25003).select(F.lit("hot").alias("x")).union(spark.createDataFrame([("a",), ("a",), ("b",)], "x string"))
     got = Counter(r.x for r in repeated_rows(df, chunk=1000).collect())
     assert got == Counter({"hot": 25002, "a": 1})
+
+
+@pytest.mark.parametrize("ranges", [1, 3, 64])
+def test_late_arrivals_match_brute_force(spark, ranges):
+    import datetime as dt
+
+    from loadwright.operators.arrivals import late_arrivals
+
+    base = dt.datetime(2024, 1, 1)
+    # Key 5 is hot (a third of the rows); times are scrambled against key order.
+    rows = [(5 if i % 3 == 0 else i % 40, base + dt.timedelta(minutes=(i * 37) % 101)) for i in range(300)]
+    rows.append((None, base))
+    df = spark.createDataFrame(rows, "k int, t timestamp_ntz")
+    got = Counter((r.k, r.t, r.late_by_micros) for r in late_arrivals(df, "k", "t", ranges).collect())
+    want = Counter()
+    for k, t in rows:
+        if k is None:
+            continue
+        later = [t2 for k2, t2 in rows if k2 is not None and k2 > k]
+        if later and t > min(later):
+            want[(k, t, int((t - min(later)).total_seconds() * 1_000_000))] += 1
+    assert got == want
