@@ -4,9 +4,9 @@ A high-water-mark load on a key skips a row that arrives after some row with
 a larger key has been loaded.  Finding those rows needs, for every key, the
 earliest arrival among all larger keys: a suffix minimum over key order.  A
 window ordered over the whole table would run in one task, so the scan is
-split: keys are range-partitioned, each range computes its own suffix minimum,
-and the per-range minima (one row per range) are combined in a small window
-and broadcast back.
+split: keys are cut into ranges at approximate quantiles, each range computes
+its own suffix minimum, and the per-range minima (one row per range) are
+combined in a small window and broadcast back.
 """
 
 from __future__ import annotations
@@ -15,10 +15,28 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def key_range(key: str, bounds: list) -> F.Column:
+    """Index of the key range a key falls in: the number of bounds below it.
+
+    A pure function of the key, so every use of it in a plan agrees; the
+    ranges are contiguous and their index grows with the key.
+    """
+    if not bounds:
+        return F.lit(0)
+    return F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b < F.col(key)))
+
+
 def earliest_arrival_after_key(df: DataFrame, key: str, time_col: str, ranges: int = 64) -> DataFrame:
-    """Per non-NULL key: ``__bound``, the earliest ``time_col`` among rows with a larger key."""
+    """Per non-NULL key: ``__bound``, the earliest ``time_col`` among rows with a larger key.
+
+    Range bounds are approximate quantiles of the keys (at most ``ranges - 1``
+    scalars).  Any bounds give the same answer; quantiles only balance the
+    ranges.
+    """
     per_key = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(time_col).alias("__first"))
-    ranged = per_key.repartitionByRange(ranges, key).withColumn("__range", F.spark_partition_id())
+    qs = [i / ranges for i in range(1, ranges)]
+    bounds = per_key.agg(F.percentile_approx(key, qs, 10000)).first()[0] if qs else None
+    ranged = per_key.withColumn("__range", key_range(key, sorted(set(b for b in bounds or [] if b is not None))))
     within = ranged.withColumn(
         "__within",
         F.min("__first").over(
