@@ -97,3 +97,29 @@ def policyholders_changed_since_load(spark: SparkSession, folder: str) -> DataFr
     source = _people(spark, folder)
     target = read(spark, folder, PEOPLE_WAREHOUSE)
     return changed_columns(source, target, "people_id")
+
+
+def policyholder_claims_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each linked claim id in its policyholder's history: position in order of first
+    arrival, the previous claim id and the gap since it.
+
+    A claim id's arrival is its earliest ``received_at``.  A policyholder with a
+    large share of the claims is numbered in time pieces, so no task holds
+    all of its claims.
+    """
+    from loadwright.operators.sequence import sequence_within_group
+    from loadwright.plans.common import CLAIMS_SOURCE
+
+    claims = read(spark, folder, CLAIMS_SOURCE).where(F.col("people_id").isNotNull())
+    per_id = claims.groupBy("people_id", "id").agg(F.min("received_at").alias("first_received_at"))
+    seq = sequence_within_group(per_id, "people_id", "first_received_at", "id")
+    return seq.select(
+        "people_id",
+        "id",
+        "first_received_at",
+        F.col("seq").alias("claim_seq"),
+        F.col("prev_id").alias("previous_id"),
+        F.timestamp_diff("MICROSECOND", F.col("prev_first_received_at"), F.col("first_received_at")).alias(
+            "gap_micros"
+        ),
+    )

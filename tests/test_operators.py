@@ -218,3 +218,24 @@ def test_late_arrivals_match_brute_force(spark, ranges):
         if later and t > min(later):
             want[(k, t, int((t - min(later)).total_seconds() * 1_000_000))] += 1
     assert got == want
+
+
+@pytest.mark.parametrize("pieces", [1, 4, 64])
+def test_sequence_within_group_matches_brute_force(spark, pieces):
+    import datetime as dt
+
+    from loadwright.operators.sequence import sequence_within_group
+
+    base = dt.datetime(2024, 1, 1)
+    # Group 1 is hot (half the rows); some times tie, broken by the id.
+    rows = [(1 if i % 2 else i % 7, i, base + dt.timedelta(hours=(i * 13) % 50)) for i in range(400)]
+    rows.append((None, 999, base))
+    df = spark.createDataFrame(rows, "g int, id int, t timestamp_ntz")
+    got = {r.id: (r.seq, r.prev_id, r.prev_t) for r in sequence_within_group(df, "g", "t", "id", pieces).collect()}
+    want = {}
+    for g in {r[0] for r in rows if r[0] is not None}:
+        ordered = sorted((r for r in rows if r[0] == g), key=lambda r: (r[2], r[1]))
+        for n, (_, i, t) in enumerate(ordered):
+            prev = ordered[n - 1] if n else None
+            want[i] = (n + 1, prev[1] if prev else None, prev[2] if prev else None)
+    assert got == want
