@@ -14,7 +14,7 @@ from loadwright.plans.loads import (
     upsert_newer_wins,
 )
 from loadwright.sinks import jdbc_overwrite, replace_table_with, table_append_by_name, table_append_by_position, table_overwrite
-from loadwright.sources import JdbcConn, csv_scan, embedded_derby, jdbc_query_scan, jdbc_table_scan
+from loadwright.sources import csv_scan, embedded_derby, jdbc_query_scan, jdbc_table_scan
 
 
 def fresh_db(spark):

@@ -3,7 +3,6 @@
 import os
 import uuid
 
-from pyspark.sql import functions as F
 
 from loadwright.sinks import table_overwrite
 from loadwright.streaming import first_row_per_key_appender, start_new_key_appender
