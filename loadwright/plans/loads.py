@@ -31,9 +31,12 @@ def _has_rows(spark: SparkSession, table: str) -> bool:
     return spark.catalog.tableExists(table) and bool(spark.table(table).limit(1).count())
 
 
-def full_load(source: DataFrame, table: str) -> DataFrame:
-    """Replace ``table`` (rows and schema) with a snapshot of ``source`` and read it back."""
-    table_overwrite(source, table)
+def full_load(source: DataFrame, table: str, bucket_by: tuple[str, int] | None = None) -> DataFrame:
+    """Replace ``table`` (rows and schema) with a snapshot of ``source`` and read it back.
+
+    ``bucket_by=(key, n)`` buckets the table on its key for later key loads.
+    """
+    table_overwrite(source, table, bucket_by)
     return source.sparkSession.table(table)
 
 

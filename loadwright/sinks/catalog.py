@@ -8,6 +8,7 @@ partway leaves the table as it was.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loadwright.session import unique_suffix
 
@@ -26,14 +27,20 @@ def ensure_database(spark: SparkSession, table: str) -> None:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
 
 
-def table_overwrite(df: DataFrame, table: str) -> None:
+def table_overwrite(df: DataFrame, table: str, bucket_by: tuple[str, int] | None = None) -> None:
     """Replace a managed table's rows and schema, creating its database if missing.
 
-    Spark refuses to overwrite a table the DataFrame itself reads; use
-    :func:`replace_table_with` for that case.
+    ``bucket_by=(column, n)`` stores the table in ``n`` buckets of that column,
+    so later joins and merges on the column read it already partitioned and
+    shuffle only the other side.  Spark refuses to overwrite a table the
+    DataFrame itself reads; use :func:`replace_table_with` for that case.
     """
     ensure_database(df.sparkSession, table)
-    df.write.mode("overwrite").saveAsTable(table)
+    writer = df.write.mode("overwrite")
+    if bucket_by is not None:
+        col, n = bucket_by
+        writer = writer.bucketBy(n, col).sortBy(col)
+    writer.saveAsTable(table)
 
 
 def table_append_by_position(df: DataFrame, table: str) -> None:
@@ -54,7 +61,9 @@ def table_append_by_name(df: DataFrame, table: str) -> None:
     """Append rows, matching columns by name whatever their order.
 
     A missing table is created from the input.  An input column the table lacks
-    makes the append fail; input columns are cast to the table's types.
+    makes the append fail; input columns are cast to the table's types.  The
+    columns are put in the table's order first and then inserted, so the
+    table's own layout (its bucketing, say) is kept.
     """
     spark = df.sparkSession
     ensure_database(spark, table)
@@ -66,7 +75,7 @@ def table_append_by_name(df: DataFrame, table: str) -> None:
     extra = [c for c in df.columns if c.lower() not in lowered]
     if extra:
         raise ValueError(f"columns {extra} are not in {table}")
-    df.write.mode("append").saveAsTable(table)
+    df.select(*[F.col(f"`{c}`") for c in target.columns]).write.insertInto(table)
 
 
 def replace_table_with(df: DataFrame, table: str) -> None:

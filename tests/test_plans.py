@@ -61,3 +61,23 @@ def test_remote_mark_load_transfers_only_new_rows(spark):
     ids = sorted(r.id for r in out.collect())
     assert ids == list(range(0, 51, 2)) + list(range(51, 100))
     assert incremental_load_by_mark_from_jdbc(spark, conn, "src", table, "id", 4).count() == len(ids)
+
+
+def test_bucketed_target_is_not_shuffled_for_key_joins(spark, capsys):
+    from loadwright.plans.loads import full_load, incremental_load_by_key
+
+    table = f"b_{uuid.uuid4().hex[:8]}.t"
+    target = full_load(spark.range(0, 1000, 2).toDF("k"), table, bucket_by=("k", 8))
+    source = spark.range(1000).toDF("k")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        text = plan_text(anti_join_new_rows(source, target, ["k"]), capsys)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    import re
+
+    tree = text.split("\n\n")[0]
+    assert len(re.findall(r"Exchange \(\d+\)", tree)) == 1 and "Bucketed: true" in text
+    assert incremental_load_by_key(source, table, ["k"]).count() == 1000
