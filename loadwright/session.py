@@ -9,6 +9,7 @@ storage; it is only filled in here for a local session that lacks it.
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -63,3 +64,21 @@ def ensure_local_folder(path: str) -> str:
     p = local_path(path)
     os.makedirs(p, exist_ok=True)
     return p
+
+
+_shared_with: set[str] = set()
+
+
+def share_package(spark: SparkSession) -> None:
+    """Make this package importable in the session's Python workers, as `--py-files` does.
+
+    Jobs with Python functions call it, so they run whether or not the package is
+    installed on the executors.  Spark hands the archive to them once per application.
+    """
+    context = spark.sparkContext
+    if context.applicationId not in _shared_with:
+        package = os.path.dirname(os.path.abspath(__file__))
+        name = os.path.join(tempfile.mkdtemp(prefix="loadwright-"), "loadwright")
+        archive = shutil.make_archive(name, "zip", os.path.dirname(package), os.path.basename(package))
+        context.addPyFile(archive)
+        _shared_with.add(context.applicationId)
