@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from loadwright.llm.keys import sent_if_few
 from loadwright.session import run_folder
 
-ORDER = 5
+ORDER = 4
 #: Bytes of text in a chunk, beyond which a new one starts.
 CHUNK_BYTES = 32_000_000
 #: Texts are counted in runs of about this size, which bounds a task's memory.
@@ -76,7 +76,7 @@ def pack_chunks(docs: DataFrame) -> DataFrame:
             count()
             ids, langs, trusted = zip(*rows, strict=True)
             keys, counts = _distinct(learned)
-            values = [number, ids, langs, trusted, [len(x) for x in texts], zstandard.compress(b"".join(texts), 3), _distinct(needed)[0], keys, counts]
+            values = [number, ids, langs, trusted, [len(x) for x in texts], zstandard.compress(b"".join(texts), 9), _distinct(needed)[0], keys, counts]
             kinds = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.string()), pa.list_(pa.bool_()), pa.list_(pa.int64()), pa.binary(), *[pa.list_(pa.int64())] * 3]
             names = [field.split()[0] for field in CHUNKS.split(", ")]
             number, rows, texts, size, needed, learned = number + 1, [], [], 0, [], []
