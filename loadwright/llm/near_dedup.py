@@ -6,9 +6,9 @@ Each of a text's samples equals another text's with a probability equal to their
 Jaccard similarity.  Bands of samples that agree put texts in common buckets, and pairs
 from a bucket are verified on their whole texts.
 
-No bucket is expanded into all its pairs.  Each member meets the bucket's first text; texts
-that are still in different groups then meet their neighbour in an order that changes
-with every round, until a round links nothing new.
+No bucket is expanded into all its pairs.  Each text first meets the one that comes first in
+most of its buckets.  Texts that are still in different groups then meet their neighbours
+in the bucket, in an order that changes with every round, until rounds hardly find more.
 """
 
 from __future__ import annotations
@@ -33,6 +33,11 @@ COUNT_BITS = 16
 DRAW_BITS = 14
 #: Members of a bucket, or of a group, that one task handles together.
 BLOCK = 2000
+#: In later rounds, how many members of its bucket a text meets, and how many bands must bring a pair together.
+#: A pair as similar as MIN_SIMILARITY shares fewer than two of the 16 bands once in 400 times.
+NEIGHBOURS, MIN_SHARED_BANDS = 4, 2
+#: Rounds end when no more than this share of the pairs that they test are similar.
+MIN_YIELD = 0.02
 
 
 def shingles(text: str | None) -> tuple[np.ndarray, np.ndarray]:
@@ -215,23 +220,25 @@ def near_duplicate_groups(docs: DataFrame, min_similarity: float = MIN_SIMILARIT
     buckets = steps.keep(members.join(shared, "key"))
     texts = steps.keep(docs.join(buckets.select("doc_id").distinct(), "doc_id").dropDuplicates(["doc_id"]))
     roots = buckets.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("root")).distinct()
-    pairs, tested, turn = buckets.where("doc_id != center").select("doc_id", "center").distinct(), None, 0
+    to_center = buckets.where("doc_id != center").groupBy("doc_id", "center").agg(F.count("*").alias("n"))
+    pairs, tested, turn = to_center.groupBy("doc_id").agg(F.max_by("center", F.struct("n", -F.col("center"))).alias("center")), None, 0
     while True:
         pairs = steps.keep(pairs)
         links = steps.keep(verify(pairs, texts, factors, min_similarity))
-        if links.isEmpty():
+        found = links.count()
+        if found:
+            of = [roots.select(F.col("a").alias(name), F.col("root").alias(x)) for name, x in (("doc_id", "a"), ("center", "b"))]
+            joined = connect(links.join(of[0], "doc_id").join(of[1], "center").where("a != b"), steps).select(F.col("a").alias("root"), F.col("root").alias("lower"))
+            roots = steps.keep(roots.join(joined, "root", "left").select("a", F.coalesce("lower", "root").alias("root")))
+        if turn and found <= MIN_YIELD * pairs.count():
             break
-        tested = pairs if tested is None else tested.union(pairs)
-        of = [roots.select(F.col("a").alias(name), F.col("root").alias(x)) for name, x in (("doc_id", "a"), ("center", "b"))]
-        joined = connect(links.join(of[0], "doc_id").join(of[1], "center").where("a != b"), steps).select(F.col("a").alias("root"), F.col("root").alias("lower"))
-        roots = steps.keep(roots.join(joined, "root", "left").select("a", F.coalesce("lower", "root").alias("root")))
-        turn += 1
-        place = F.xxhash64("doc_id", "key", F.lit(turn))
+        tested, turn = pairs if tested is None else tested.union(pairs), turn + 1
+        place = F.xxhash64("doc_id", F.lit(turn))
         order = Window.partitionBy("key", F.pmod(place, F.ceil(F.col("size") / (100 * BLOCK)))).orderBy(place, "doc_id")
-        neighbours = buckets.join(roots.withColumnRenamed("a", "doc_id"), "doc_id").select(
-            "doc_id", "root", F.lag("doc_id").over(order).alias("center"), F.lag("root").over(order).alias("center_root")
-        )
-        apart = neighbours.where("root != center_root").select(F.greatest("doc_id", "center").alias("doc_id"), F.least("doc_id", "center").alias("center"))
-        pairs = apart.distinct().join(tested, ["doc_id", "center"], "left_anti")
+        mates = F.array(*(F.lag(F.struct(F.col("doc_id").alias("center"), F.col("root").alias("center_root")), i).over(order) for i in range(1, NEIGHBOURS + 1)))
+        meetings = buckets.join(roots.withColumnRenamed("a", "doc_id"), "doc_id").select("doc_id", "root", "key", mates.alias("mates"))
+        meetings = meetings.select("doc_id", F.explode(F.filter("mates", lambda mate: mate["center_root"] != F.col("root"))).alias("mate"))
+        pair = F.greatest("doc_id", "mate.center").alias("doc_id"), F.least("doc_id", "mate.center").alias("center")
+        pairs = meetings.groupBy(*pair).agg(F.count("*").alias("n")).where(F.col("n") >= MIN_SHARED_BANDS).select("doc_id", "center").join(tested, ["doc_id", "center"], "left_anti")
     group = first.select("digest", "first").join(roots.withColumnRenamed("a", "first"), "first", "left").select("digest", F.coalesce("root", "first").alias("group_id"))
     return sampled.select("doc_id", "digest").join(group, "digest").select("doc_id", "group_id", (F.col("doc_id") == F.col("group_id")).alias("kept"))
