@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A dollar sign, then either plain digits or digits grouped in threes by commas.
-MONEY_PATTERN = r"^\$([0-9]+|[0-9]{1,3}(,[0-9]{3})+)$"
+MONEY_PATTERN = r"^\$([0-9]+|[0-9]{1,3}(,[0-9]{3})+)\z"
 
 
 def money_to_long(col: Column | str) -> Column:

@@ -12,13 +12,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from loadwright.operators.joins import anti_join_new_rows
 from loadwright.operators.profiling import high_water_mark_value
 from loadwright.operators.projection import filter_above_mark
 from loadwright.sinks.catalog import (
+    bucketing,
     finish_interrupted_replace,
-    replace_table_with,
     table_append_by_name,
     table_overwrite,
 )
@@ -49,6 +50,7 @@ def incremental_load_by_key(source: DataFrame, table: str, keys: Sequence[str])
     order.  A missing or empty table receives the whole source.
     """
     spark = source.sparkSession
+    finish_interrupted_replace(spark, table)
     if not _has_rows(spark, table):
         table_append_by_name(source, table)
         return spark.table(table)
@@ -69,6 +71,7 @@ def incremental_load_by_mark(source: DataFrame, table: str, col: str) -> DataFra
     all its rows or none, so a rerun after a stopped run finds the same mark.
     """
     spark = source.sparkSession
+    finish_interrupted_replace(spark, table)
     mark = high_water_mark_value(spark.table(table), col) if spark.catalog.tableExists(table) else None
     delta = filter_above_mark(source, col, mark)
     if spark.catalog.tableExists(table):
@@ -95,6 +98,7 @@ def incremental_load_by_mark_from_jdbc(
     """
     from loadwright.sources.jdbc import jdbc_bounds
 
+    finish_interrupted_replace(spark, table)
     mark = high_water_mark_value(spark.table(table), col) if spark.catalog.tableExists(table) else None
     bounds = jdbc_bounds(spark, conn, source_table, col, above=mark)
     if bounds[0] is None:
@@ -131,7 +135,7 @@ def merge_keep_first(
     tiebreak = [F.col(f"`{c}`").asc_nulls_first() for c in cols]
     w = Window.partitionBy(*keys).orderBy(*preference, *tiebreak)
     merged = stacked.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).select(*cols)
-    replace_table_with(merged, table)
+    table_overwrite(merged, table, bucketing(spark, table))
     return spark.table(table)
 
 
@@ -159,6 +163,7 @@ def split_and_publish(
     seed: int = 42,
     key_type: str = "int",
     table_prefix: str = "claims_",
+    num_partitions: int = 8,
 ) -> DataFrame:
     """Cast the key, split by a seeded key hash, and publish every part twice.
 
@@ -178,10 +183,10 @@ def split_and_publish(
         part = tagged.where(F.col("split") == name).drop("split")
         rel_table = f"{table_prefix}{name}"
         wh_table = f"{database}.{table_prefix}{name}"
-        jdbc_overwrite(part, conn, rel_table, materialize=False)
+        jdbc_overwrite(part, conn, rel_table, num_partitions)
         table_overwrite(part, wh_table)
         out.append(
-            jdbc_table_scan(spark, conn, rel_table)
+            jdbc_table_scan(spark, conn, rel_table, key, num_partitions)
             .select(*part.columns)
             .withColumn(key, F.col(key).cast(key_type))
             .withColumn("split", F.lit(name))
@@ -216,13 +221,18 @@ def clean_csv_and_publish(
 
     rows = csv_scan(spark, path, schema=schema, with_order=True, multiline=multiline)
     first = dedup_keep_first(rows, keys, ["_file", "_block", "_row"]).drop("_file", "_block", "_row")
-    return publish_relational(first, conn, table)
+    return publish_relational(first, conn, table, keys[0])
+
 
+def publish_relational(df: DataFrame, conn: JdbcConn, table: str, key: str | None = None, num_partitions: int = 8) -> DataFrame:
+    """Replace a relational table with ``df`` and read it back (column names kept).
 
-def publish_relational(df: DataFrame, conn: JdbcConn, table: str, materialize: bool = False) -> DataFrame:
-    """Replace a relational table with ``df`` and read it back (column names kept)."""
-    jdbc_overwrite(df, conn, table, materialize=materialize)
-    return jdbc_table_scan(df.sparkSession, conn, table).select(*df.columns)
+    Rows are written over ``num_partitions`` connections and read in as many ranges
+    of ``key``, if that is a whole-number column; NULL keys belong to the first range.
+    """
+    jdbc_overwrite(df, conn, table, num_partitions)
+    ranged = key is not None and isinstance(df.schema[key].dataType, IntegralType)
+    return jdbc_table_scan(df.sparkSession, conn, table, key if ranged else None, num_partitions).select(*df.columns)
 
 
 def write_quarantine(rejected: DataFrame, table: str) -> DataFrame:

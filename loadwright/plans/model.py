@@ -44,9 +44,12 @@ def score_claims(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_claims_with_saved_model(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
-    """Fit and save the model, then score every modelled claim id from the saved copy."""
+    """Score every modelled claim id with a saved model.
+
+    The model at ``model_path`` is only read.  Without a path, one is fitted and saved first.
+    """
     features = claims_model_features(spark, folder)
-    path = save_model(_fit_on_train(features), model_path or run_folder(spark, "claim-model"))
+    path = model_path or save_model(_fit_on_train(features), run_folder(spark, "claim-model"))
     return score(load_model(path), features)
 
 

@@ -2,7 +2,6 @@
 
 from loadwright.sinks.catalog import (
     ensure_database,
-    replace_table_with,
     table_append_by_name,
     table_append_by_position,
     table_overwrite,
@@ -11,7 +10,6 @@ from loadwright.sinks.jdbc import jdbc_overwrite
 
 __all__ = [
     "ensure_database",
-    "replace_table_with",
     "table_append_by_name",
     "table_append_by_position",
     "table_overwrite",

@@ -7,11 +7,16 @@ partway leaves the table as it was.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.session import unique_suffix
 
+#: Follows the table's name in that of its complete replacement; the time comes next.
+COMPLETE = "__replacement_"
+
 
 def split_name(table: str) -> tuple[str | None, str]:
     parts = table.split(".")
@@ -32,15 +37,39 @@ def table_overwrite(df: DataFrame, table: str, bucket_by: tuple[str, int] | None
 
     ``bucket_by=(column, n)`` stores the table in ``n`` buckets of that column,
     so later joins and merges on the column read it already partitioned and
-    shuffle only the other side.  Spark refuses to overwrite a table the
-    DataFrame itself reads; use :func:`replace_table_with` for that case.
+    shuffle only the other side.
+
+    The rows are written as a new table, which takes the old one's place only
+    when it is complete.  So ``df`` may read the table it replaces, and a failed
+    write leaves the old table as it was.  If a run stops between the two
+    catalog steps of the swap, :func:`finish_interrupted_replace` completes it.
     """
-    ensure_database(df.sparkSession, table)
-    writer = df.write.mode("overwrite")
+    spark = df.sparkSession
+    ensure_database(spark, table)
+    db, name = split_name(table)
+    prefix = f"{db}." if db else ""
+    suffix = unique_suffix()
+    partial = f"{prefix}{name}__partial_{suffix}"
+    complete = f"{prefix}{name}{COMPLETE}{time.time_ns():020d}_{suffix}"
+    writer = df.write.mode("errorifexists")
     if bucket_by is not None:
         col, n = bucket_by
         writer = writer.bucketBy(n, col).sortBy(col)
-    writer.saveAsTable(table)
+    try:
+        writer.saveAsTable(partial)
+    except Exception:
+        spark.sql(f"DROP TABLE IF EXISTS {partial}")
+        raise
+    spark.sql(f"ALTER TABLE {partial} RENAME TO {complete}")
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.sql(f"ALTER TABLE {complete} RENAME TO {table}")
+
+
+def bucketing(spark: SparkSession, table: str) -> tuple[str, int] | None:
+    """The column and number of a table's buckets, if it is bucketed by one column."""
+    found = {row["col_name"]: row["data_type"] for row in spark.sql(f"DESCRIBE EXTENDED {table}").collect()}
+    columns = [c.strip(" `") for c in found.get("Bucket Columns", "").strip("[]").split(",") if c.strip()]
+    return (columns[0], int(found["Num Buckets"])) if len(columns) == 1 else None
 
 
 def table_append_by_position(df: DataFrame, table: str) -> None:
@@ -78,38 +107,21 @@ def table_append_by_name(df: DataFrame, table: str) -> None:
     df.select(*[F.col(f"`{c}`") for c in target.columns]).write.insertInto(table)
 
 
-def replace_table_with(df: DataFrame, table: str) -> None:
-    """Replace ``table`` by ``df`` even when ``df`` is computed from ``table``.
-
-    The result is written as a new table first; only then is the old table
-    dropped and the new one renamed into its place.  If a run stops between the
-    two catalog steps, the next call finds the finished staging table and
-    completes the swap instead of recomputing from a missing target.
-    """
-    spark = df.sparkSession
-    ensure_database(spark, table)
-    db, name = split_name(table)
-    staging_name = f"{name}__replacement_{unique_suffix()}"
-    staging = f"{db}.{staging_name}" if db else staging_name
-    df.write.mode("errorifexists").saveAsTable(staging)
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.sql(f"ALTER TABLE {staging} RENAME TO {table}")
-
-
 def finish_interrupted_replace(spark: SparkSession, table: str) -> bool:
     """Complete a replacement that stopped after the old table was dropped.
 
-    Returns True when a staging table was renamed into place.
+    Only complete replacements count, and of several the latest.  Every load that
+    keeps rows of its target calls this before it looks for the target.  Returns
+    True when a table was renamed into place.
     """
     if spark.catalog.tableExists(table):
         return False
     db, name = split_name(table)
-    pattern = f"{name}__replacement_*"
-    rows = spark.sql(f"SHOW TABLES IN {db} LIKE '{pattern}'").collect() if db else spark.sql(
-        f"SHOW TABLES LIKE '{pattern}'"
-    ).collect()
-    if not rows:
+    if db and not spark.catalog.databaseExists(db):
+        return False
+    within = f" IN {db}" if db else ""
+    names = [row["tableName"] for row in spark.sql(f"SHOW TABLES{within} LIKE '{name}{COMPLETE}*'").collect()]
+    if not names:
         return False
-    staging = rows[-1]["tableName"]
-    spark.sql(f"ALTER TABLE {db + '.' if db else ''}{staging} RENAME TO {table}")
+    spark.sql(f"ALTER TABLE {db + '.' if db else ''}{max(names)} RENAME TO {table}")
     return True

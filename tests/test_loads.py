@@ -13,7 +13,8 @@ from loadwright.plans.loads import (
     upsert_latest_source_version,
     upsert_newer_wins,
 )
-from loadwright.sinks import jdbc_overwrite, replace_table_with, table_append_by_name, table_append_by_position, table_overwrite
+from loadwright.sinks.catalog import bucketing
+from loadwright.sinks import jdbc_overwrite, table_append_by_name, table_append_by_position, table_overwrite
 from loadwright.sources import csv_scan, embedded_derby, jdbc_query_scan, jdbc_table_scan
 
 
@@ -96,7 +97,7 @@ def test_append_by_position_and_by_name(spark):
 def test_replace_table_from_itself(spark):
     table = f"{fresh_db(spark)}.t"
     table_overwrite(spark.createDataFrame([(1,), (2,)], "k int"), table)
-    replace_table_with(spark.table(table).withColumn("k", F.col("k") * 10), table)
+    table_overwrite(spark.table(table).withColumn("k", F.col("k") * 10), table)
     assert rows(spark.table(table), "k") == [(10,), (20,)]
 
 
@@ -191,7 +192,7 @@ def test_interrupted_swap_is_completed_by_the_next_merge(spark):
     db = fresh_db(spark)
     table = f"{db}.t"
     # State after a merge stopped between dropping the old table and renaming the new one.
-    table_overwrite(spark.createDataFrame([(1, 2, "merged")], "id int, seq int, v string"), f"{db}.t__replacement_0a1b2c")
+    table_overwrite(spark.createDataFrame([(1, 2, "merged")], "id int, seq int, v string"), f"{db}.t__replacement_00000000000000000002_a")
     src = spark.createDataFrame([(1, 2, "merged"), (3, 1, "new")], "id int, seq int, v string")
     out = upsert_latest_source_version(src, table, "id", "seq")
     assert rows(out, "id", "v") == [(1, "merged"), (3, "new")]
@@ -211,3 +212,42 @@ def test_failed_relational_replace_keeps_the_old_table(spark):
     assert [r[0] for r in leftover.collect()] == ["KEPT"]
     jdbc_overwrite(spark.createDataFrame([(2, "new")], "k int, v string"), conn, "kept")
     assert rows(jdbc_table_scan(spark, conn, "kept"), "k", "v") == [(2, "new")]
+
+
+def test_failed_overwrite_keeps_the_old_table(spark):
+    db = fresh_db(spark)
+    full_load(spark.createDataFrame([(1,)], "k int"), f"{db}.t")
+    failing = spark.range(0, 500, numPartitions=4).select(F.when(F.col("id") == 450, F.raise_error(F.lit("stop"))).otherwise(F.col("id")).alias("k"))
+    with pytest.raises(Exception):
+        full_load(failing, f"{db}.t")
+    assert rows(spark.table(f"{db}.t"), "k") == [(1,)]
+    assert [r.tableName for r in spark.sql(f"SHOW TABLES IN {db}").collect()] == ["t"]
+
+
+@pytest.mark.parametrize("load", [lambda s, t: incremental_load_by_key(s, t, ["id"]), lambda s, t: incremental_load_by_mark(s, t, "id")])
+def test_loads_finish_an_interrupted_replacement_with_the_latest_table(spark, load):
+    db = fresh_db(spark)
+    for time, value in ((3, "latest"), (2, "stale")):
+        table_overwrite(spark.createDataFrame([(1, value)], "id int, v string"), f"{db}.t__replacement_{time:020d}_{9 - time}")
+    out = load(spark.createDataFrame([(1, "source"), (2, "new")], "id int, v string"), f"{db}.t")
+    assert rows(out, "id", "v") == [(1, "latest"), (2, "new")]
+
+
+def test_merge_keeps_the_buckets(spark):
+    table = f"{fresh_db(spark)}.t"
+    full_load(spark.createDataFrame([(1, 1), (2, 1)], "id int, seq int"), table, bucket_by=("id", 4))
+    upsert_latest_source_version(spark.createDataFrame([(2, 2)], "id int, seq int"), table, "id", "seq")
+    assert bucketing(spark, table) == ("id", 4)
+
+
+def test_qualified_relational_table_replaced_from_itself_keeps_its_rows(spark):
+    conn = embedded_derby(spark, "qualified")
+    jdbc_overwrite(spark.range(100).toDF("k"), conn, "APP.T")
+    jdbc_overwrite(jdbc_table_scan(spark, conn, "APP.T"), conn, "APP.T")
+    assert jdbc_table_scan(spark, conn, "APP.T").count() == 100
+
+
+def test_published_table_is_read_in_ranges_with_null_keys(spark):
+    data = spark.createDataFrame([(None,), *((i,) for i in range(50))], "k int")
+    back = publish_relational(data, embedded_derby(spark, "ranges"), "t", "k", num_partitions=4)
+    assert back.rdd.getNumPartitions() == 4 and rows(back, "k") == rows(data, "k")

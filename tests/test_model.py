@@ -1,5 +1,7 @@
 """The claim model against an exact maximum-likelihood fit computed with numpy."""
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -70,6 +72,13 @@ def test_saved_model_scores_identically(spark, features, scratch):
     assert all(abs(before[k] - after[k]) <= 1e-9 * max(1.0, abs(before[k])) for k in before)
 
 
+def test_scoring_with_a_given_model_only_reads_it(spark, features, scratch, sf001):
+    path = save_model(fit_logistic(features.where(F.col("split") == "train")), f"{scratch}/given")
+    files = {p: p.stat().st_mtime_ns for p in Path(path).rglob("*")}
+    assert model.score_claims_with_saved_model(spark, sf001, path).count() == features.count()
+    assert files == {p: p.stat().st_mtime_ns for p in Path(path).rglob("*")}
+
+
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 def test_car_type_rates_equal_group_means(spark, data_root, folder_name):
     import os
