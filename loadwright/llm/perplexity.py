@@ -196,5 +196,5 @@ def judge_by_perplexity(docs: DataFrame, trusted: DataFrame, quantile: float = Q
     good = scored.where("NOT trusted")
     languages = good.where("lang IS NOT NULL").groupBy("lang").agg(bound.alias("of_language"))
     joined = scored.join(F.broadcast(languages), "lang", "left").crossJoin(F.broadcast(scored.where("trusted IS NOT NULL").agg(F.coalesce(F.percentile_approx(F.when(~F.col("trusted"), F.col("perplexity")), quantile, 10_000), bound).alias("of_all"))))
-    limit = F.coalesce(F.coalesce("of_language", "of_all") * margin * F.exp(F.lit(FREE_NATS) / F.col("n_bytes")), F.lit(float("inf")))
+    limit = F.coalesce(F.coalesce("of_language", "of_all") * margin * F.exp(F.lit(FREE_NATS) / F.greatest("n_bytes", F.lit(1))), F.lit(float("inf")))
     return joined.select("doc_id", "lang", "perplexity", limit.alias("limit"), F.coalesce(F.col("perplexity") <= limit, F.lit(False)).alias("kept"))
