@@ -88,19 +88,23 @@ def fit_logistic(
     features_col: str = "features",
     label_col: str = "label",
     max_iter: int = 10,
+    weight_col: str | None = None,
 ) -> LogisticRegressionModel:
     """Unregularised logistic regression with an intercept, standardised while fitting.
 
+    A row counts as often as ``weight_col`` says, once without it.
     Coefficients come back on the original feature scale.  The prepared rows
     are persisted for the duration of the (eager) fit, so the features are
     computed once even though fitting reads them several times.
     """
     data = train.select(
-        array_to_vector(F.col(features_col)).alias("features"), F.col(label_col).cast("double").alias("label")
+        array_to_vector(F.col(features_col)).alias("features"), F.col(label_col).cast("double").alias("label"),
+        (F.col(weight_col) if weight_col else F.lit(1)).cast("double").alias("weight"),
     )
     lr = LogisticRegression(
         featuresCol="features",
         labelCol="label",
+        weightCol="weight",
         maxIter=max_iter,
         regParam=0.0,
         elasticNetParam=0.0,

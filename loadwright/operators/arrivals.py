@@ -11,29 +11,49 @@ combined in a small window and broadcast back.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Rows that one task scans in order.
+ROWS_PER_RANGE = 1_000_000
+
 
 def key_range(key: str, bounds: list) -> F.Column:
     """Index of the key range a key falls in: the number of bounds below it.
 
     A pure function of the key, so every use of it in a plan agrees; the
-    ranges are contiguous and their index grows with the key.
+    ranges are contiguous and their index grows with the key.  The bounds are
+    searched in blocks, so a row meets about twice the root of their number.
     """
     if not bounds:
         return F.lit(0)
-    return F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b < F.col(key)))
+    size = math.isqrt(len(bounds) - 1) + 1
+    blocks = [bounds[i : i + size] for i in range(0, len(bounds), size)]
+
+    def below(values: F.Column) -> F.Column:
+        return F.size(F.filter(values, lambda bound: bound < F.col(key)))
+
+    block = F.greatest(below(F.array(*[F.lit(x[0]) for x in blocks])), F.lit(1))
+    inside = F.element_at(F.array(*[F.array(*[F.lit(b) for b in x]) for x in blocks]), block)
+    return (block - 1) * size + below(inside)
+
+
+def range_count(df: DataFrame) -> int:
+    """How many ranges the rows of ``df`` are split into: one per ``ROWS_PER_RANGE``."""
+    return 1 + df.count() // ROWS_PER_RANGE
 
 
-def earliest_arrival_after_key(df: DataFrame, key: str, time_col: str, ranges: int = 64) -> DataFrame:
+def earliest_arrival_after_key(df: DataFrame, key: str, time_col: str, ranges: int | None = None) -> DataFrame:
     """Per non-NULL key: ``__bound``, the earliest ``time_col`` among rows with a larger key.
 
     Range bounds are approximate quantiles of the keys (at most ``ranges - 1``
-    scalars).  Any bounds give the same answer; quantiles only balance the
+    scalars); by default the number of ranges follows the number of keys.  Any bounds give the same answer; quantiles only balance the
     ranges.
     """
     per_key = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(time_col).alias("__first"))
+    ranges = ranges or range_count(per_key)
     qs = [i / ranges for i in range(1, ranges)]
     bounds = per_key.agg(F.percentile_approx(key, qs, 10000)).first()[0] if qs else None
     ranged = per_key.withColumn("__range", key_range(key, sorted(set(b for b in bounds or [] if b is not None))))
@@ -54,7 +74,7 @@ def earliest_arrival_after_key(df: DataFrame, key: str, time_col: str, ranges: i
     return within.join(F.broadcast(after), "__range").select(key, F.least("__within", "__after").alias("__bound"))
 
 
-def late_arrivals(df: DataFrame, key: str, time_col: str, ranges: int = 64) -> DataFrame:
+def late_arrivals(df: DataFrame, key: str, time_col: str, ranges: int | None = None) -> DataFrame:
     """Rows whose ``time_col`` is later than that of some row with a larger ``key``.
 
     Adds ``earliest_later_key_at`` (the earliest arrival among larger keys) and

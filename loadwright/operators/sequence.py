@@ -14,18 +14,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadwright.operators.arrivals import key_range
+from loadwright.operators.arrivals import key_range, range_count
 
 
 def sequence_within_group(
-    df: DataFrame, group: str, time_col: str, tiebreak: str, pieces: int = 64
+    df: DataFrame, group: str, time_col: str, tiebreak: str, pieces: int | None = None
 ) -> DataFrame:
     """Adds ``seq`` (1-based position in ``time_col``, then ``tiebreak``, order within
     ``group``), ``prev_<tiebreak>`` and ``prev_<time_col>`` (the previous row's
-    values, NULL for the first).  Rows with a NULL group are left out.
+    values, NULL for the first).  Rows with a NULL group are left out.  By
+    default the number of time pieces follows the number of rows.
     """
     micros = F.unix_micros(F.col(time_col).cast("timestamp"))
     rows = df.where(F.col(group).isNotNull()).withColumn("__t", micros)
+    pieces = pieces or range_count(rows)
     qs = [i / pieces for i in range(1, pieces)]
     bounds = rows.agg(F.percentile_approx("__t", qs, 10000)).first()[0] if qs else None
     rows = rows.withColumn("__piece", key_range("__t", sorted(set(b for b in bounds or [] if b is not None))))

@@ -65,19 +65,20 @@ def fit_claim_rate_by_car_type(spark: SparkSession, folder: str) -> DataFrame:
 
     The alphabetically first type is the baseline (no indicator of its own);
     every other type, and a missing (NULL) type, gets a 0/1 indicator.  With one
-    parameter per group the fitted probability is the group's claim rate.
+    parameter per group the fitted probability is the group's claim rate.  The fit
+    sees one weighted row per type and label.
     """
     first = dedup_keep_first(read(spark, folder, CLAIMS_SOURCE), ["id"], ["file_seq"]).select(
         "car_type", F.col("claim_flag").cast("int").alias("label")
-    )
+    ).groupBy("car_type", "label").agg(F.count("*").alias("n"))
     indexer = StringIndexer(
         inputCol="car_type", outputCol="__type_index", stringOrderType="alphabetAsc", handleInvalid="keep"
     ).fit(first)
     # Index 0 is the baseline; the last index (one past the labels) holds NULL types.
     n_labels = len(indexer.labels)
     indicators = F.array(*[(F.col("__type_index") == F.lit(float(i))).cast("double") for i in range(1, n_labels + 1)])
-    rows = indexer.transform(first).select("car_type", "label", indicators.alias("features"))
-    scored = score(fit_logistic(rows), rows)
+    rows = indexer.transform(first).select("car_type", "label", "n", indicators.alias("features"))
+    scored = score(fit_logistic(rows, weight_col="n"), rows)
     return scored.groupBy("car_type").agg(F.avg("probability").alias("probability"))
 
 

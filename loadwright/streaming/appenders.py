@@ -15,6 +15,7 @@ in the order that defines "first".
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,23 +26,12 @@ from loadwright.operators.joins import anti_join_new_rows
 from loadwright.sinks.catalog import table_append_by_name
 
 
-def known_keys(target: DataFrame, batch_keys: DataFrame, keys: Sequence[str], max_broadcast_keys: int) -> DataFrame:
-    """The target's keys that also occur in the batch.
-
-    A micro-batch is small next to the table it feeds, so when its distinct
-    keys number at most ``max_broadcast_keys`` they are broadcast and the
-    table's key column is filtered where it is scanned, without shuffling it.
-    Beyond that bound the whole key column is used and Spark shuffles both sides.
-    """
-    tk = target.select(*keys)
-    if batch_keys.count() > max_broadcast_keys:
-        return tk
-    bk = batch_keys.toDF(*[f"__b_{k}" for k in keys])
-    cond = None
-    for k in keys:
-        c = tk[k].eqNullSafe(bk[f"__b_{k}"])
-        cond = c if cond is None else cond & c
-    return tk.join(F.broadcast(bk), cond, "left_semi")
+def known_keys(target: DataFrame, batch_keys: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The target's keys that also occur in the batch; adaptive execution broadcasts a small batch."""
+    found = target.select(*keys)
+    wanted = batch_keys.toDF(*[f"__b_{k}" for k in keys])
+    same = [found[k].eqNullSafe(wanted[f"__b_{k}"]) for k in keys]
+    return found.join(wanted, reduce(Column.__and__, same), "left_semi")
 
 
 def first_row_per_key_appender(
@@ -50,7 +40,6 @@ def first_row_per_key_appender(
     order_by: Sequence[Column | str],
     prepare: Callable[[DataFrame], DataFrame] | None = None,
     output_columns: Sequence[str] | None = None,
-    max_broadcast_keys: int = 2_000_000,
 ) -> Callable[[DataFrame, int], None]:
     """The ``foreachBatch`` function: append each unseen key's first row to ``table``.
 
@@ -70,7 +59,7 @@ def first_row_per_key_appender(
         first = first.persist()
         try:
             target = spark.table(table)
-            seen = known_keys(target, first.select(*keys).distinct(), keys, max_broadcast_keys)
+            seen = known_keys(target, first.select(*keys).distinct(), keys)
             new = anti_join_new_rows(first, seen, keys, null_safe=True).select(*target.columns)
             table_append_by_name(new, table)
         finally:
@@ -87,7 +76,6 @@ def start_new_key_appender(
     checkpoint_location: str,
     prepare: Callable[[DataFrame], DataFrame] | None = None,
     output_columns: Sequence[str] | None = None,
-    max_broadcast_keys: int = 2_000_000,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
@@ -99,7 +87,7 @@ def start_new_key_appender(
     """
     writer = (
         source.writeStream.foreachBatch(
-            first_row_per_key_appender(table, keys, order_by, prepare, output_columns, max_broadcast_keys)
+            first_row_per_key_appender(table, keys, order_by, prepare, output_columns)
         )
         .option("checkpointLocation", checkpoint_location)
     )

@@ -239,3 +239,12 @@ def test_sequence_within_group_matches_brute_force(spark, pieces):
             prev = ordered[n - 1] if n else None
             want[i] = (n + 1, prev[1] if prev else None, prev[2] if prev else None)
     assert got == want
+
+
+def test_key_range_counts_the_bounds_below_a_key(spark):
+    from loadwright.operators.arrivals import key_range
+
+    keys = spark.range(-2, 60)
+    for n in (0, 1, 2, 3, 7, 16, 17):
+        bounds = [3 * i for i in range(n)]
+        assert all(r[1] == sum(b < r[0] for b in bounds) for r in keys.select("id", key_range("id", bounds)).collect())

@@ -40,12 +40,11 @@ def test_replayed_batch_appends_nothing(spark):
     assert sorted(tuple(r) for r in spark.table(table).collect()) == [(1, 0), (2, 1), (3, 3)]
 
 
-def test_replay_with_and_without_broadcast_of_batch_keys(spark):
-    for bound in (0, 10):
-        table = f"s_{uuid.uuid4().hex[:8]}.t"
-        table_overwrite(spark.createDataFrame([(1, 0), (None, 0)], "k int, seq int"), table)
-        fn = first_row_per_key_appender(table, ["k"], ["seq"], max_broadcast_keys=bound)
-        batch = spark.createDataFrame([(1, 5), (2, 1), (2, 2), (None, 3), (3, 3)], "k int, seq int")
-        fn(batch, 0)
-        fn(batch, 0)
-        assert sorted((tuple(r) for r in spark.table(table).collect()), key=str) == sorted([(1, 0), (None, 0), (2, 1), (3, 3)], key=str)
+def test_replay_with_null_keys_and_repeats(spark):
+    table = f"s_{uuid.uuid4().hex[:8]}.t"
+    table_overwrite(spark.createDataFrame([(1, 0), (None, 0)], "k int, seq int"), table)
+    fn = first_row_per_key_appender(table, ["k"], ["seq"])
+    batch = spark.createDataFrame([(1, 5), (2, 1), (2, 2), (None, 3), (3, 3)], "k int, seq int")
+    fn(batch, 0)
+    fn(batch, 0)
+    assert sorted((tuple(r) for r in spark.table(table).collect()), key=str) == sorted([(1, 0), (None, 0), (2, 1), (3, 3)], key=str)
