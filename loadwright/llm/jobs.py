@@ -86,7 +86,7 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
-        F.coalesce(F.element_at("span_ends", -1), F.lit(0)).cast("long").alias("bytes_covered"),
+        F.coalesce(F.try_element_at("span_ends", F.lit(-1)), F.lit(0)).cast("long").alias("bytes_covered"),
     )
 
 

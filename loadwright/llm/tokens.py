@@ -43,11 +43,11 @@ class WordTokenizer:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
 
     def _learn(self, words: set[str]) -> None:
-        """Encode new words as one text; each begins with the only token that starts with a space."""
+        """Encode unknown words as one text; each begins with the only token that starts with a space."""
         if self.cached_chars > MAX_CACHED_CHARS:
             self.words.clear()
             self.cached_chars = 0
-        new = [word for word in words if word not in self.words]
+        new = list(words)
         ids = self._encode(" " + " ".join(new))
         starts = [*(4 * np.flatnonzero(self.starts_word[ids])).tolist(), 4 * len(ids)]
         joined = ids.tobytes()
@@ -61,9 +61,8 @@ class WordTokenizer:
         if LOOSE_SPACE.search(text) or any(token in text for token in self.special):
             return self._encode(text).tobytes()
         first, *rest = text.split(" ")
-        distinct = set(rest)
-        if not distinct <= self.words.keys():
-            self._learn(distinct)
+        if new := set(rest).difference(self.words):
+            self._learn(new if self.cached_chars <= MAX_CACHED_CHARS else set(rest))
         head = self._encode(first).tobytes() if first else b""
         return head + b"".join(map(self.words.__getitem__, rest))
 
