@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 #: Most labelled rows that a classifier is fitted on, shared equally by the classes.
 MAX_TRAINING_ROWS = 6000
+#: A class is sampled in this many parts by a hash of the key, so that no task orders all its rows.
+PARTS = 16
 
 
 def labelled_features(docs: DataFrame, labels: DataFrame, features: Callable[[str], np.ndarray], max_rows: int = MAX_TRAINING_ROWS) -> tuple[np.ndarray, np.ndarray]:
@@ -22,8 +24,8 @@ def labelled_features(docs: DataFrame, labels: DataFrame, features: Callable[[st
     """
     labels = labels.where("doc_id IS NOT NULL AND label IS NOT NULL").groupBy("doc_id").agg(F.min(F.col("label").cast("string")).alias("label"))
     share = max_rows // max(1, labels.select("label").distinct().count())
-    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = labels.withColumn("place", F.row_number().over(order)).where(F.col("place") <= share).select("doc_id", "label")
+    order = Window.partitionBy("label", F.pmod(F.xxhash64("doc_id"), F.lit(PARTS))).orderBy(F.xxhash64("doc_id"), "doc_id")
+    chosen = labels.withColumn("place", F.row_number().over(order)).where(F.col("place") <= share // PARTS).select("doc_id", "label")
 
     def rows(batches: Iterator) -> Iterator:
         import pyarrow as pa

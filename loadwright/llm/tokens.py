@@ -17,7 +17,8 @@ import numpy as np
 
 #: A space before white space or the end: such texts are encoded in one piece.
 LOOSE_SPACE = re.compile(r" (?=\s|$)")
-MAX_CACHED_CHARS = 12_000_000
+#: Characters of words whose ids a worker keeps; at about 20 bytes of memory each.
+MAX_CACHED_CHARS = 6_000_000
 
 
 def tokenizer_file(name: str) -> str:
