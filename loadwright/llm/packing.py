@@ -66,16 +66,16 @@ def choose_cuts(points: np.ndarray, penalties: np.ndarray, window: int = WINDOW)
 
 def cut_points(ids: np.ndarray, doc_ends: np.ndarray, ends_sentence: np.ndarray, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:
     """Possible cuts in a stream of ids, with their penalties: document ends, sentence ends, and points in long sentences."""
-    sentence = np.flatnonzero(ends_sentence[ids]) + 1
-    natural = np.union1d(np.concatenate([[0], doc_ends]), sentence)
-    gaps = np.diff(natural)
-    extra = (gaps - 1) // STRIDE
-    first = np.repeat(natural[:-1], extra)
+    kind = np.zeros(len(ids) + 1, dtype=np.int8)  # 1: inside a sentence, 2: a sentence's end, 3: a document's end
+    kind[1:] = 2 * ends_sentence[ids]
+    kind[0] = 2
+    kind[doc_ends] = 3
+    natural = np.flatnonzero(kind)
+    extra = (np.diff(natural) - 1) // STRIDE
     step = np.arange(extra.sum()) - np.repeat(np.cumsum(extra) - extra, extra) + 1
-    points = np.union1d(natural, first + step * STRIDE)
-    penalties = np.full(len(points), TRUNCATION_PENALTY)
-    penalties[np.searchsorted(points, natural)] = SENTENCE_PENALTY
-    penalties[np.searchsorted(points, doc_ends)] = 0
+    kind[np.repeat(natural[:-1], extra) + step * STRIDE] = 1
+    points = np.flatnonzero(kind)
+    penalties = np.array([0, TRUNCATION_PENALTY, SENTENCE_PENALTY, 0])[kind[points]]
     return points, penalties
 
 
