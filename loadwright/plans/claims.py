@@ -32,7 +32,7 @@ from loadwright.operators.profiling import (
 from loadwright.operators.projection import cast_column, filter_keys, project_columns
 from loadwright.operators.reconcile import reconcile_by_key
 from loadwright.operators.split import keyed_split
-from loadwright.plans.common import CLAIMS_SOURCE, CLAIMS_WAREHOUSE, read, run_database
+from loadwright.plans.common import CLAIMS_SOURCE, CLAIMS_WAREHOUSE, PEOPLE_SOURCE, read, run_database
 from loadwright.plans.loads import full_load, split_and_publish
 from loadwright.sources.jdbc import JdbcConn, embedded_derby
 
@@ -203,7 +203,6 @@ def claims_per_policyholder(spark: SparkSession, folder: str) -> DataFrame:
     owning a large share of the claims (a fleet) is reduced to one row by
     map-side partial aggregation and never skews the join.
     """
-    from loadwright.plans.common import PEOPLE_SOURCE
 
     first = dedup_keep_first(_claims(spark, folder), ["id"], ["file_seq"]).select(
         "people_id", "id", "claim_flag", money_to_long("claim_amount").alias("amount")
@@ -233,3 +232,26 @@ def late_claim_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 
     late = late_arrivals(_claims(spark, folder), "id", "received_at")
     return late.select("id", "file_seq", "received_at", "earliest_later_key_at", "late_by_micros")
+
+
+def monthly_loss_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Claim ids, claims, claim rate and paid dollars per month and state, per month, and overall.
+
+    An id counts once, by its first row.  Ids whose policyholder or state is unknown
+    form one group with a NULL state.  Claims are summed per policyholder and month
+    before the join, so a policyholder with many claims is a few rows there.
+    """
+    first = dedup_keep_first(read(spark, folder, CLAIMS_SOURCE), ["id"], ["file_seq"])
+    month = F.trunc("received_at", "month").alias("month")
+    per_person = first.groupBy("people_id", month).agg(
+        F.count(F.lit(1)).alias("n_records"),
+        F.count_if(F.col("claim_flag") == 1).alias("n_claims"),
+        F.coalesce(F.sum(money_to_long("claim_amount")), F.lit(0)).alias("paid"),
+    )
+    states = read(spark, folder, PEOPLE_SOURCE).select("people_id", "state")
+    totals = [F.sum(c).alias(c) for c in ("n_records", "n_claims", "paid")]
+    per_state = per_person.join(states, "people_id", "left").groupBy("month", "state").agg(*totals)
+    report = per_state.rollup("month", "state").agg(F.grouping_id().alias("summed"), *totals)
+    level = F.when(F.col("summed") == 0, "state").when(F.col("summed") == 1, "month").otherwise("all")
+    rate = F.col("n_claims") / F.col("n_records")
+    return report.select(level.alias("level"), "month", "state", "n_records", "n_claims", rate.alias("claim_rate"), "paid")

@@ -16,7 +16,8 @@ from loadwright.models.claims import (
     score,
 )
 from loadwright.operators.dedup import dedup_keep_first
-from loadwright.plans.common import CLAIMS_SOURCE, EXPORT_LINES, read
+from loadwright.operators.joins import anti_join_new_rows
+from loadwright.plans.common import CLAIMS_SOURCE, CLAIMS_WAREHOUSE, EXPORT_LINES, read
 from loadwright.plans.exports import clean_exports
 from loadwright.session import run_folder
 
@@ -53,6 +54,18 @@ def score_claims_with_saved_model(spark: SparkSession, folder: str, model_path:
     return score(load_model(path), features)
 
 
+def score_new_claims_with_existing_model(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Score the claim ids that the warehouse copy lacks with a model saved earlier.
+
+    The model at ``model_path`` is only read.  Without a path, one is first fitted on
+    the claims in the warehouse copy and saved.
+    """
+    loaded = read(spark, folder, CLAIMS_WAREHOUSE)
+    path = model_path or save_model(fit_logistic(claim_features(loaded, with_split=False)), run_folder(spark, "claim-model"))
+    new = anti_join_new_rows(read(spark, folder, CLAIMS_SOURCE), loaded, ["id"])
+    return score(load_model(path), claim_features(new, with_split=False))
+
+
 def evaluate_claim_model(spark: SparkSession, folder: str) -> DataFrame:
     """Test-part size, positive rate, accuracy and ROC area of the fitted classifier."""
     features = claims_model_features(spark, folder)

@@ -79,6 +79,14 @@ def test_scoring_with_a_given_model_only_reads_it(spark, features, scratch, sf00
     assert files == {p: p.stat().st_mtime_ns for p in Path(path).rglob("*")}
 
 
+def test_only_ids_missing_from_the_warehouse_are_scored(spark, sf001):
+    scored = model.score_new_claims_with_existing_model(spark, sf001)
+    loaded = spark.read.parquet(f"{sf001}/claims_loaded.parquet").select("id")
+    known = model.claims_model_features(spark, sf001).select("id").join(loaded, "id", "left_anti")
+    assert scored.columns == ["id", "label", "raw_prediction", "probability", "prediction"]
+    assert sorted(r.id for r in scored.select("id").collect()) == sorted(r.id for r in known.collect())
+
+
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 def test_car_type_rates_equal_group_means(spark, data_root, folder_name):
     import os
