@@ -203,7 +203,6 @@ def claims_per_policyholder(spark: SparkSession, folder: str) -> DataFrame:
     owning a large share of the claims (a fleet) is reduced to one row by
     map-side partial aggregation and never skews the join.
     """
-
     first = dedup_keep_first(_claims(spark, folder), ["id"], ["file_seq"]).select(
         "people_id", "id", "claim_flag", money_to_long("claim_amount").alias("amount")
     )
