@@ -44,3 +44,10 @@ def age_in_365_day_periods(dob: Column | str, as_of: dt.date | str | Column | No
     else:
         ref = F.lit(as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(str(as_of)))
     return F.floor(F.datediff(ref, _col(dob)) / F.lit(365)).cast("bigint")
+
+
+def wall_clock_micros(col: Column | str) -> Column:
+    """Microseconds from 1970 to a time without zone, whatever the session's time zone."""
+    c = F.col(col) if isinstance(col, str) else col
+    seconds = F.unix_date(c.cast("date")).cast("bigint") * 86400 + F.hour(c) * 3600 + F.minute(c) * 60
+    return seconds * 1000000 + (F.extract(F.lit("SECOND"), c) * 1000000).cast("bigint")

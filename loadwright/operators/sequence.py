@@ -11,6 +11,8 @@ and the last row before it, taken from a small per-piece table (at most
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -56,3 +58,25 @@ def sequence_within_group(
         F.when(F.col("__pos") == 1, F.col("__carry.k")).otherwise(F.col("__prev_key")).alias(f"prev_{tiebreak}"),
         F.when(F.col("__pos") == 1, F.col("__carry.t")).otherwise(F.col("__prev_time")).alias(f"prev_{time_col}"),
     )
+
+
+def totals_before(points: DataFrame, group: str, at: str, measures: Sequence[str], pieces: int | None = None) -> DataFrame:
+    """Adds ``before_<measure>``: its sum over the group's rows with a smaller ``at`` (bigint).
+
+    A row that only asks for totals holds zeros.  Rows with a NULL group form one
+    group.  Groups are cut in pieces of ``at`` as in :func:`sequence_within_group`.
+    """
+    pieces = pieces or range_count(points)
+    qs = [i / pieces for i in range(1, pieces)]
+    bounds = points.agg(F.percentile_approx(at, qs, 10000)).first()[0] if qs else None
+    rows = points.withColumn("__piece", key_range(at, sorted(set(bounds or []))))
+    earlier = Window.partitionBy(group, "__piece").orderBy(at).rangeBetween(Window.unboundedPreceding, -1)
+    pieces_before = Window.partitionBy(group).orderBy("__piece").rowsBetween(Window.unboundedPreceding, -1)
+    sums = rows.groupBy(group, "__piece").agg(*(F.sum(m).alias(m) for m in measures))
+    offsets = sums.select(
+        F.col(group).alias("__group"), F.col("__piece").alias("__of"), *(F.sum(m).over(pieces_before).alias(f"__{m}") for m in measures)
+    )
+    inside = rows.select("*", *(F.sum(m).over(earlier).alias(f"__in_{m}") for m in measures))
+    joined = inside.join(offsets, F.col(group).eqNullSafe(F.col("__group")) & (F.col("__piece") == F.col("__of")))
+    totals = [(F.coalesce(f"__in_{m}", F.lit(0)) + F.coalesce(f"__{m}", F.lit(0))).alias(f"before_{m}") for m in measures]
+    return joined.select(*points.columns, *totals)

@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadwright.functions.dates import age_in_365_day_periods, parse_mdy_date
+from loadwright.functions.dates import age_in_365_day_periods, parse_mdy_date, wall_clock_micros
+from loadwright.operators.dedup import dedup_keep_first
 from loadwright.operators.joins import anti_join_new_rows
 from loadwright.operators.profiling import column_profile, high_water_mark, high_water_mark_value
 from loadwright.operators.projection import filter_above_mark
@@ -123,3 +124,32 @@ def policyholder_claims_history(spark: SparkSession, folder: str) -> DataFrame:
             "gap_micros"
         ),
     )
+
+
+def claim_frequency_features(spark: SparkSession, folder: str, years: int = 5) -> DataFrame:
+    """Per claim id, its policyholder's other ids and claims in the ``years`` before it, next to
+    the reported ``claim_freq``.
+
+    An id counts once, by its first row.  The counts are totals before the id's arrival
+    less totals before the same moment ``years`` earlier, so a policyholder with many
+    claims needs no join of claims with claims.  They are NULL without a policyholder.
+    """
+    from loadwright.operators.sequence import totals_before
+    from loadwright.plans.common import CLAIMS_SOURCE
+
+    kept = ["id", "people_id", "received_at", "claim_freq"]
+    first = dedup_keep_first(read(spark, folder, CLAIMS_SOURCE), ["id"], ["file_seq"]).select(*kept, "claim_flag")
+    since = F.col("received_at") - F.make_ym_interval(F.lit(years))
+
+    def point(time, sign: int, record, claim):
+        columns = {"at": wall_clock_micros(time), "sign": F.lit(sign), "records": record.cast("bigint"), "claims": claim.cast("bigint")}
+        return F.struct(*(value.alias(name) for name, value in columns.items()))
+
+    is_claim = F.coalesce(F.col("claim_flag") == 1, F.lit(False))
+    ends = F.array(point(F.col("received_at"), 1, F.lit(1), is_claim), point(since, -1, F.lit(0), F.lit(0)))
+    points = first.where("people_id IS NOT NULL").select(*kept, F.inline(ends))
+    totals = totals_before(points, "people_id", "at", ["records", "claims"])
+    counts = [F.sum(F.col("sign") * F.col(f"before_{m}")).alias(f"prior_{m}") for m in ("records", "claims")]
+    linked = totals.groupBy(*kept).agg(*counts)
+    unlinked = first.where("people_id IS NULL").select(*kept, *(F.lit(None).cast("bigint").alias(f"prior_{m}") for m in ("records", "claims")))
+    return linked.unionByName(unlinked).withColumn("difference", F.col("prior_claims") - F.col("claim_freq"))

@@ -248,3 +248,13 @@ def test_key_range_counts_the_bounds_below_a_key(spark):
     for n in (0, 1, 2, 3, 7, 16, 17):
         bounds = [3 * i for i in range(n)]
         assert all(r[1] == sum(b < r[0] for b in bounds) for r in keys.select("id", key_range("id", bounds)).collect())
+
+
+@pytest.mark.parametrize("pieces", [1, 7])
+def test_totals_before_count_only_smaller_values(spark, pieces):
+    from loadwright.operators.sequence import totals_before
+
+    rows = [(g, at, n) for g in ("a", "b", None) for at, n in [(5, 1), (5, 2), (1, 4), (9, 0), (-3, 8), (7, 16)]]
+    df = spark.createDataFrame(rows, "g string, at long, n long")
+    for r in totals_before(df, "g", "at", ["n"], pieces).collect():
+        assert r.before_n == sum(n for g, at, n in rows if g == r.g and at < r["at"]), r
