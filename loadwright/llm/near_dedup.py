@@ -6,9 +6,10 @@ Each of a text's samples equals another text's with a probability equal to their
 Jaccard similarity.  Bands of samples that agree put texts in common buckets, and pairs
 from a bucket are verified on their whole texts.
 
-No bucket is expanded into all its pairs.  Each text first meets the one that comes first in
-most of its buckets.  Texts that are still in different groups then meet their neighbours
-in the bucket, in an order that changes with every round, until rounds hardly find more.
+Each text first meets the one that comes first in most of its buckets, which joins most
+copies without expanding any bucket into its pairs.  Then all pairs of a bucket that are
+still in different groups are compared.  Large buckets are cut into blocks of bounded size
+for this, and every two blocks meet in a task of their own.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from functools import lru_cache
 from hashlib import sha256
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.llm.words import mix, window_hashes, word_hashes, word_spans
@@ -31,13 +32,10 @@ BANDS, ROWS = 16, 4
 COUNT_BITS = 16
 #: Shingles share their random draws by the low bits of their hashes.
 DRAW_BITS = 14
-#: Members of a bucket, or of a group, that one task handles together.
+#: Members of a center that one task compares with it.
 BLOCK = 2000
-#: In later rounds, how many members of its bucket a text meets, and how many bands must bring a pair together.
-#: A pair as similar as MIN_SIMILARITY shares fewer than two of the 16 bands once in 400 times.
-NEIGHBOURS, MIN_SHARED_BANDS = 4, 2
-#: Rounds end when no more than this share of the pairs that they test are similar.
-MIN_YIELD = 0.02
+#: About how many distinct shingles a block of a bucket's texts has, which bounds the memory of the task where two blocks meet.
+BLOCK_SHINGLES = 1 << 18
 
 
 def shingles(text: str | None) -> tuple[np.ndarray, np.ndarray]:
@@ -123,22 +121,23 @@ def count_texts(docs: DataFrame) -> np.ndarray:
 
 
 def sample_bands(docs: DataFrame, factors: np.ndarray) -> DataFrame:
-    """doc_id, a digest of the text, and band keys (none for a text without words) of every row of `docs`."""
+    """doc_id, a digest of the text, its number of shingles, and band keys (none for a text without words) of every row of `docs`."""
 
     def sample(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
         for batch in batches:
-            keys = []
+            keys, sizes = [], []
             for text in batch.column(1):
                 hashes, counts = shingles(text.as_py())
+                sizes.append(len(hashes))
                 keys.append(band_keys(hashes, weigh(hashes, counts, factors)) if len(hashes) else np.zeros(0, dtype=np.int64))
             digests = pa.array([sha256((text.as_py() or "").encode("utf-8", "replace")).digest() for text in batch.column(1)], pa.binary())
             offsets = np.cumsum([0, *map(len, keys)]).astype(np.int32)
             flat = pa.array(np.concatenate([np.zeros(0, dtype=np.int64), *keys]))
-            yield pa.RecordBatch.from_arrays([batch.column(0), digests, pa.ListArray.from_arrays(offsets, flat)], names=["doc_id", "digest", "keys"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), digests, pa.array(sizes, pa.int64()), pa.ListArray.from_arrays(offsets, flat)], names=["doc_id", "digest", "n_shingles", "keys"])
 
-    return docs.select("doc_id", "text").mapInArrow(sample, "doc_id long, digest binary, keys array<long>")
+    return docs.select("doc_id", "text").mapInArrow(sample, "doc_id long, digest binary, n_shingles long, keys array<long>")
 
 
 def verify(pairs: DataFrame, texts: DataFrame, factors: np.ndarray, min_similarity: float) -> DataFrame:
@@ -171,6 +170,74 @@ def verify(pairs: DataFrame, texts: DataFrame, factors: np.ndarray, min_similari
     return placed.select("center", "doc_id", "text").mapInArrow(compare, "doc_id long, center long")
 
 
+def connecting_pairs(groups: np.ndarray, sets: list[tuple[np.ndarray, np.ndarray]], n_first: int, min_similarity: float) -> list[tuple[int, int]]:
+    """Places of similar pairs that connect all of the `groups` that similar pairs of `sets` connect.
+
+    The first `n_first` sets are compared with the others, or with each other if there are no others.
+    """
+    groups = groups.copy()
+    ends = np.cumsum([len(hashes) for hashes, _ in sets])
+    starts = np.append(0, ends[:-1])
+    ids = np.unique(np.concatenate([hashes for hashes, _ in sets]), return_inverse=True)[1]
+    weights = np.concatenate([weights for _, weights in sets]).astype(float)
+    totals = np.add.reduceat(weights, starts)
+    held, found = np.zeros(ids.max() + 1), []
+    for one in range(n_first):
+        after = n_first if n_first < len(sets) else one + 1
+        if not (groups[after:] != groups[one]).any():
+            continue
+        mine, others = slice(starts[one], ends[one]), slice(starts[after], None)
+        held[ids[mine]] = weights[mine]
+        shared = np.add.reduceat(np.minimum(weights[others], held[ids[others]]), starts[after:] - starts[after])
+        held[ids[mine]] = 0
+        for other in np.flatnonzero(shared >= min_similarity * (totals[one] + totals[after:] - shared)) + after:
+            if groups[other] != groups[one]:
+                found.append((one, int(other)))
+                groups[groups == groups[other]] = groups[one]
+    return found
+
+
+def compare_buckets(buckets: DataFrame, texts: DataFrame, factors: np.ndarray, min_similarity: float) -> DataFrame:
+    """Similar pairs (doc_id, center) that connect the roots of `buckets` (key, doc_id, root, n_shingles), from all pairs in a bucket."""
+    digests = F.bit_xor(F.xxhash64("doc_id")).alias("one"), F.bit_xor(F.xxhash64("doc_id", F.lit(1))).alias("two")
+    groups = buckets.groupBy("key", "root").agg(F.sum("n_shingles").alias("size"), F.count("*").alias("n"), *digests)
+    small = F.sum(F.when(F.col("size") <= BLOCK_SHINGLES, F.col("size")).otherwise(0)).alias("small")
+    mixed = groups.groupBy("key").agg(small, F.count("*").alias("roots"), F.sum("n").alias("n"), F.bit_xor("one").alias("one"), F.bit_xor("two").alias("two")).where("roots > 1")
+    sizes = groups.select("key", "root", "size").join(mixed.dropDuplicates(["n", "one", "two"]).select("key", "small"), "key")
+    own_block = F.xxhash64("root", F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("size") / BLOCK_SHINGLES)))
+    common_block = F.pmod(F.xxhash64("root"), F.ceil(F.col("small") / BLOCK_SHINGLES))
+    block = F.when(F.col("size") > BLOCK_SHINGLES, own_block).otherwise(common_block).alias("block")
+    placed = buckets.join(sizes, ["key", "root"]).select("key", "doc_id", "root", block)
+    blocks = placed.groupBy("key", "block").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+    others = blocks.select("key", F.col("block").alias("other"), F.col("low").alias("other_low"), F.col("high").alias("other_high"))
+    meetings = blocks.join(others, "key").where("block <= other AND least(low, other_low) < greatest(high, other_high)")
+    cells = meetings.select("key", F.struct("block", "other").alias("cell"), F.explode(F.array_distinct(F.array("block", "other"))).alias("block"))
+    rows = placed.join(cells, ["key", "block"]).join(texts, "doc_id")
+
+    def compare(batches: Iterator) -> Iterator:
+        import pyarrow as pa
+
+        def pairs(rows: list) -> pa.RecordBatch:
+            ids, roots, blocks, sets = zip(*rows, strict=True)
+            found = connecting_pairs(np.array(roots), sets, blocks.count(blocks[0]), min_similarity)
+            return pa.RecordBatch.from_arrays([pa.array([ids[pair[i]] for pair in found], pa.int64()) for i in (0, 1)], names=["doc_id", "center"])
+
+        current, waiting = None, []
+        for batch in batches:
+            for cell, block, doc_id, root, text in zip(*(batch.column(i) for i in range(5)), strict=True):
+                if cell.as_py() != current:
+                    if waiting:
+                        yield pairs(waiting)
+                    current, waiting = cell.as_py(), []
+                hashes, counts = shingles(text.as_py())
+                waiting.append((doc_id.as_py(), root.as_py(), block.as_py(), (hashes, weigh(hashes, counts, factors))))
+        if waiting:
+            yield pairs(waiting)
+
+    together = rows.select(F.struct("key", "cell").alias("cell"), "block", "doc_id", "root", "text").repartition("cell").sortWithinPartitions("cell", "block")
+    return together.mapInArrow(compare, "doc_id long, center long")
+
+
 class Steps:
     """Writes intermediate tables to a folder of this run, so that a lost executor repeats one step at most."""
 
@@ -201,6 +268,16 @@ def connect(links: DataFrame, steps: Steps) -> DataFrame:
             return roots
 
 
+def join_roots(roots: DataFrame, pairs: DataFrame, steps: Steps) -> DataFrame:
+    """`roots` (a, root) after the groups that `pairs` (doc_id, center) connect have become one."""
+    links = steps.keep(pairs)
+    if links.isEmpty():
+        return roots
+    of = [roots.select(F.col("a").alias(name), F.col("root").alias(x)) for name, x in (("doc_id", "a"), ("center", "b"))]
+    joined = connect(links.join(of[0], "doc_id").join(of[1], "center").where("a != b"), steps).select(F.col("a").alias("root"), F.col("root").alias("lower"))
+    return steps.keep(roots.join(joined, "root", "left").select("a", F.coalesce("lower", "root").alias("root")))
+
+
 def near_duplicate_groups(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """doc_id, group_id and kept for every row of `docs` (doc_id, text).
 
@@ -214,31 +291,16 @@ def near_duplicate_groups(docs: DataFrame, min_similarity: float = MIN_SIMILARIT
     docs = docs.select("doc_id", F.col("text").cast("string"))
     factors = shingle_factors(count_texts(docs))
     sampled = steps.keep(sample_bands(docs, factors))
-    first = sampled.groupBy("digest").agg(F.min("doc_id").alias("first"), F.first("keys").alias("keys"))
-    members = first.select(F.col("first").alias("doc_id"), F.explode("keys").alias("key"))
-    shared = members.groupBy("key").agg(F.min("doc_id").alias("center"), F.count("*").alias("size")).where("size > 1")
+    first = sampled.groupBy("digest").agg(F.min("doc_id").alias("first"), F.first("n_shingles").alias("n_shingles"), F.first("keys").alias("keys"))
+    members = first.select(F.col("first").alias("doc_id"), "n_shingles", F.explode("keys").alias("key"))
+    shared = members.groupBy("key").agg(F.min("doc_id").alias("center"), F.count("*").alias("size")).where("size > 1").drop("size")
     buckets = steps.keep(members.join(shared, "key"))
     texts = steps.keep(docs.join(buckets.select("doc_id").distinct(), "doc_id").dropDuplicates(["doc_id"]))
     roots = buckets.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("root")).distinct()
     to_center = buckets.where("doc_id != center").groupBy("doc_id", "center").agg(F.count("*").alias("n"))
-    pairs, tested, turn = to_center.groupBy("doc_id").agg(F.max_by("center", F.struct("n", -F.col("center"))).alias("center")), None, 0
-    while True:
-        pairs = steps.keep(pairs)
-        links = steps.keep(verify(pairs, texts, factors, min_similarity))
-        found = links.count()
-        if found:
-            of = [roots.select(F.col("a").alias(name), F.col("root").alias(x)) for name, x in (("doc_id", "a"), ("center", "b"))]
-            joined = connect(links.join(of[0], "doc_id").join(of[1], "center").where("a != b"), steps).select(F.col("a").alias("root"), F.col("root").alias("lower"))
-            roots = steps.keep(roots.join(joined, "root", "left").select("a", F.coalesce("lower", "root").alias("root")))
-        if turn and found <= MIN_YIELD * pairs.count():
-            break
-        tested, turn = pairs if tested is None else tested.union(pairs), turn + 1
-        place = F.xxhash64("doc_id", F.lit(turn))
-        order = Window.partitionBy("key", F.pmod(place, F.ceil(F.col("size") / (100 * BLOCK)))).orderBy(place, "doc_id")
-        mates = F.array(*(F.lag(F.struct(F.col("doc_id").alias("center"), F.col("root").alias("center_root")), i).over(order) for i in range(1, NEIGHBOURS + 1)))
-        meetings = buckets.join(roots.withColumnRenamed("a", "doc_id"), "doc_id").select("doc_id", "root", "key", mates.alias("mates"))
-        meetings = meetings.select("doc_id", F.explode(F.filter("mates", lambda mate: mate["center_root"] != F.col("root"))).alias("mate"))
-        pair = F.greatest("doc_id", "mate.center").alias("doc_id"), F.least("doc_id", "mate.center").alias("center")
-        pairs = meetings.groupBy(*pair).agg(F.count("*").alias("n")).where(F.col("n") >= MIN_SHARED_BANDS).select("doc_id", "center").join(tested, ["doc_id", "center"], "left_anti")
+    pairs = steps.keep(to_center.groupBy("doc_id").agg(F.max_by("center", F.struct("n", -F.col("center"))).alias("center")))
+    roots = join_roots(roots, verify(pairs, texts, factors, min_similarity), steps)
+    rooted = buckets.join(roots.withColumnRenamed("a", "doc_id"), "doc_id")
+    roots = join_roots(roots, compare_buckets(rooted, texts, factors, min_similarity), steps)
     group = first.select("digest", "first").join(roots.withColumnRenamed("a", "first"), "first", "left").select("digest", F.coalesce("root", "first").alias("group_id"))
     return sampled.select("doc_id", "digest").join(group, "digest").select("doc_id", "group_id", (F.col("doc_id") == F.col("group_id")).alias("kept"))

@@ -153,6 +153,21 @@ def test_near_copies_are_grouped_and_others_left_alone(spark, docs, texts):
     assert groups[0].group_id == groups[1].group_id == 0 and groups.keys() == texts.keys()
 
 
+def test_near_copies_are_found_among_many_texts_that_share_a_passage(spark):
+    share_package(spark)
+    passage = " ".join(f"w{i}" for i in range(1000))
+    own = [" ".join(f"x{i}y{j}" for j in range(40)) for i in range(150)]
+    near = [" ".join([*text.split()[:-1], "changed"]) for text in own]
+    rows = [(i, f"{passage} {text}") for i, text in enumerate([*own, *near])]
+    groups = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), 0.95).collect()
+    assert {row.doc_id: row.group_id for row in groups} == {i: i % 150 for i in range(300)}
+
+
+def test_blocks_of_a_bucket_meet_each_other(spark, monkeypatch):
+    monkeypatch.setattr("loadwright.llm.near_dedup.BLOCK_SHINGLES", 3000)
+    test_near_copies_are_found_among_many_texts_that_share_a_passage(spark)
+
+
 def test_languages_are_learned_and_odd_texts_undetermined(spark, docs):
     spanish = [(1000 + i, text.replace("e", "ñ").replace("s", "ción"), "es", "x", 1.5) for i, text in enumerate(made_up(60, i) for i in range(40))]
     both = docs.union(spark.createDataFrame(spanish, docs.schema))
