@@ -176,8 +176,9 @@ def document_perplexity(docs: DataFrame, trusted: DataFrame) -> DataFrame:
                     at += size
                 yield pa.RecordBatch.from_arrays([row["doc_ids"].values, row["langs"].values, row["trusted"].values, row["sizes"].values, pa.array(found, pa.float64())], names=["doc_id", "lang", "trusted", "n_bytes", "perplexity"])
 
-    packed = chunks.select("chunk", "doc_ids", "langs", "trusted", "sizes", "packed")
-    return packed.join(answers, "chunk").mapInArrow(score, "doc_id long, lang string, trusted boolean, n_bytes long, perplexity double")
+    packed = chunks.select("chunk", "doc_ids", "langs", "trusted", "sizes", "packed").join(answers, "chunk", "left")  # chunks of empty texts ask for nothing
+    answered = packed.withColumns({"keys": F.coalesce("keys", F.array().cast("array<long>")), "log_ps": F.coalesce("log_ps", F.array().cast("array<float>"))})
+    return answered.mapInArrow(score, "doc_id long, lang string, trusted boolean, n_bytes long, perplexity double")
 
 
 def judge_by_perplexity(docs: DataFrame, trusted: DataFrame, quantile: float = QUANTILE, margin: float = MARGIN) -> DataFrame:

@@ -195,6 +195,13 @@ def test_perplexity_keeps_plain_text(spark, docs):
     assert not found[0].kept and found[1].perplexity is None
 
 
+def test_texts_without_content_keep_their_rows(spark):
+    share_package(spark)
+    table = spark.createDataFrame([(1, None, "en"), (2, "", "en"), (3, "", None)], "doc_id long, text string, lang string")
+    found = judge_by_perplexity(table, table.select("doc_id")).collect()
+    assert sorted((row.doc_id, row.perplexity, row.kept) for row in found) == [(i, None, False) for i in (1, 2, 3)]
+
+
 def test_urls_follow_the_longest_rule_then_the_model(spark):
     share_package(spark)
     urls = ["https://A.example.com/en/x?q", "http://other.com", "http://free-casino.org/slots", "http://museum.org/en/1", None, "no scheme", "x://com/y#z"]
