@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from loadwright.llm.keys import sent_if_few
 from loadwright.session import run_folder
 
-ORDER = 4
+#: Bytes in the longest n-grams: more than most words with their space, so that the order of words counts.
+ORDER = 7
 #: Bytes of text in a chunk, beyond which a new one starts.
 CHUNK_BYTES = 32_000_000
 #: Texts are counted in runs of about this size, which bounds a task's memory.

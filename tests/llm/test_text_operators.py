@@ -195,6 +195,17 @@ def test_perplexity_keeps_plain_text(spark, docs):
     assert not found[0].kept and found[1].perplexity is None
 
 
+def test_perplexity_minds_the_order_of_words(spark):
+    share_package(spark)
+    words, pick = [f"aa{letter}aa" for letter in "bcdefghijklmnopqrstuvwxyz"], random.Random(3)
+    plain = [" ".join((words[i % len(words) :] + words * 8)[:180]) for i in range(0, 1000, 25)]
+    mixed = [" ".join(pick.choices(words, k=180)) for _ in range(5)]
+    repeated = [" ".join([word] * 180) for word in words[:5]]
+    table = spark.createDataFrame([(i, text, "en") for i, text in enumerate([*plain, *mixed, *repeated])], "doc_id long, text string, lang string")
+    found = {row.doc_id: row.kept for row in judge_by_perplexity(table, table.where("doc_id < 40").select("doc_id")).collect()}
+    assert all(found[i] for i in range(40)) and not any(found[i] for i in range(40, 50))
+
+
 def test_texts_without_content_keep_their_rows(spark):
     share_package(spark)
     table = spark.createDataFrame([(1, None, "en"), (2, "", "en"), (3, "", None)], "doc_id long, text string, lang string")
