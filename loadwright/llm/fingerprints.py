@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SAMPLES = 16
+SAMPLES = 64
 #: Hexadecimal digits that a sample takes up in a fingerprint.
 DIGITS = 8
 

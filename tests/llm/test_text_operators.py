@@ -142,6 +142,8 @@ def test_fingerprints_estimate_weighted_similarity(spark):
 
     assert found[90] == found[91] == 1 and len(found) == 62
     assert abs(np.mean([found[i] for i in range(60)]) - np.mean([exact(x, y) for _, x, y in rows])) < 0.05
+    errors = np.array([found[i] - exact(x, y) for i, x, y in rows])
+    assert np.sqrt(np.mean(errors**2)) < 0.08 and np.abs(errors).max() < 0.25
 
 
 def test_near_copies_are_grouped_and_others_left_alone(spark, docs, texts):
