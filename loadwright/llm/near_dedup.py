@@ -19,7 +19,7 @@ from functools import lru_cache
 from hashlib import sha256
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadwright.llm.words import mix, window_hashes, word_hashes, word_spans
@@ -28,8 +28,8 @@ from loadwright.session import run_folder
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 BANDS, ROWS = 16, 4
-#: Texts per shingle are counted in this many buckets, whatever the size of the corpus.
-COUNT_BITS = 16
+#: Texts whose shingles are counted, and looked up, together.
+CHUNK = 256
 #: Shingles share their random draws by the low bits of their hashes.
 DRAW_BITS = 14
 #: Members of a center that one task compares with it.
@@ -48,14 +48,9 @@ def shingles(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(window_hashes(words, min(SHINGLE_WORDS, max(1, len(words)))), return_counts=True)
 
 
-def shingle_factors(text_counts: np.ndarray) -> np.ndarray:
-    """Inverse document frequency by bucket of shingles: ln(1 + all / bucket)."""
-    counts = np.maximum(text_counts, 1)
-    return np.log1p(max(1, text_counts.sum()) / counts).astype(np.float32)
-
-
-def weigh(hashes: np.ndarray, counts: np.ndarray, factors: np.ndarray) -> np.ndarray:
-    return counts * factors[(hashes >> np.uint64(64 - COUNT_BITS)).astype(np.int64)]
+def weigh(counts: np.ndarray, spread: np.ndarray, n_texts: int) -> np.ndarray:
+    """Weights of shingles by how often they occur in a text and in how many of all texts: count * ln(1 + all / spread)."""
+    return (counts * np.log1p(n_texts / spread)).astype(np.float32)
 
 
 @lru_cache(maxsize=1)
@@ -100,47 +95,52 @@ def similarity(one: tuple[np.ndarray, np.ndarray], other: tuple[np.ndarray, np.n
     return shared / total if total else 1.0
 
 
-def count_texts(docs: DataFrame) -> np.ndarray:
-    """In how many rows of `docs` the shingles of each bucket occur: a fixed number of counts for any corpus."""
+def count_texts(docs: DataFrame) -> DataFrame:
+    """chunk, shingle and n, the number of rows of `docs` (chunk, text) that have the shingle, where more than one has it."""
 
     def count(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
-        total = np.zeros(1 << COUNT_BITS, dtype=np.int64)
         for batch in batches:
-            for text in batch.column(0):
-                hashes, _ = shingles(text.as_py())
-                total += np.bincount((hashes >> np.uint64(64 - COUNT_BITS)).astype(np.int64), minlength=1 << COUNT_BITS)
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["bucket", "n"])
+            chunks = batch.column(0).to_numpy()
+            for chunk in np.unique(chunks):
+                found = [shingles(batch.column(1)[int(i)].as_py())[0] for i in np.flatnonzero(chunks == chunk)]
+                hashes, counts = np.unique(np.concatenate(found), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(hashes), chunk)), pa.array(hashes.view(np.int64)), pa.array(counts)], names=["chunk", "shingle", "n"])
 
-    table = docs.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(1 << COUNT_BITS, dtype=np.int64)
-    counts[table["bucket"].to_numpy()] = table["n"].to_numpy()
-    return counts
+    counted = docs.select("chunk", "text").mapInArrow(count, "chunk long, shingle long, n long")
+    return counted.withColumn("n", F.sum("n").over(Window.partitionBy("shingle"))).where("n > 1")
 
 
-def sample_bands(docs: DataFrame, factors: np.ndarray) -> DataFrame:
-    """doc_id, a digest of the text, its number of shingles, and band keys (none for a text without words) of every row of `docs`."""
+def sample_bands(docs: DataFrame, n_texts: int) -> DataFrame:
+    """Every row of `docs` (chunk, doc_id, text) with a digest of the text, its number of shingles, in how many texts each occurs, and band keys.
 
-    def sample(batches: Iterator) -> Iterator:
-        import pyarrow as pa
-
-        for batch in batches:
-            keys, sizes = [], []
-            for text in batch.column(1):
-                hashes, counts = shingles(text.as_py())
-                sizes.append(len(hashes))
-                keys.append(band_keys(hashes, weigh(hashes, counts, factors)) if len(hashes) else np.zeros(0, dtype=np.int64))
-            digests = pa.array([sha256((text.as_py() or "").encode("utf-8", "replace")).digest() for text in batch.column(1)], pa.binary())
-            offsets = np.cumsum([0, *map(len, keys)]).astype(np.int32)
-            flat = pa.array(np.concatenate([np.zeros(0, dtype=np.int64), *keys]))
-            yield pa.RecordBatch.from_arrays([batch.column(0), digests, pa.array(sizes, pa.int64()), pa.ListArray.from_arrays(offsets, flat)], names=["doc_id", "digest", "n_shingles", "keys"])
-
-    return docs.select("doc_id", "text").mapInArrow(sample, "doc_id long, digest binary, n_shingles long, keys array<long>")
+    A text without words has no keys.
+    """
 
+    def sample(texts, counted):
+        import pyarrow as pa
 
-def verify(pairs: DataFrame, texts: DataFrame, factors: np.ndarray, min_similarity: float) -> DataFrame:
+        known, n = counted["shingle"].to_numpy().view(np.uint64), counted["n"].to_numpy()
+        known, at = np.unique(known, return_index=True)
+        n, rows = n[at], []
+        for doc_id, text in zip(texts["doc_id"].to_pylist(), texts["text"].to_pylist(), strict=True):
+            hashes, counts = shingles(text)
+            spread = np.ones(len(hashes), dtype=np.int64)
+            if len(known):
+                place = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+                spread = np.where(known[place] == hashes, n[place], 1)
+            keys = band_keys(hashes, weigh(counts, spread, n_texts)) if len(hashes) else np.zeros(0, dtype=np.int64)
+            rows.append((doc_id, text, sha256((text or "").encode("utf-8", "replace")).digest(), len(hashes), spread, keys))
+        kinds = [pa.int64(), pa.string(), pa.binary(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
+        names = ["doc_id", "text", "digest", "n_shingles", "spread", "keys"]
+        return pa.table([pa.array([row[i] for row in rows], kind) for i, kind in enumerate(kinds)], names=names)
+
+    both = docs.select("chunk", "doc_id", "text").groupBy("chunk").cogroup(count_texts(docs).groupBy("chunk"))
+    return both.applyInArrow(sample, "doc_id long, text string, digest binary, n_shingles long, spread array<long>, keys array<long>")
+
+
+def verify(pairs: DataFrame, texts: DataFrame, n_texts: int, min_similarity: float) -> DataFrame:
     """Those of the distinct `pairs` (doc_id, center) whose whole texts are similar enough.
 
     The members of a center are compared in blocks, each with its own copy of the center's
@@ -153,9 +153,9 @@ def verify(pairs: DataFrame, texts: DataFrame, factors: np.ndarray, min_similari
         center, center_set = None, None
         for batch in batches:
             found = []
-            for one, doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2), strict=True):
+            for one, doc_id, text, spread in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2), batch.column(3), strict=True):
                 hashes, counts = shingles(text.as_py())
-                weighted = hashes, weigh(hashes, counts, factors)
+                weighted = hashes, weigh(counts, spread.values.to_numpy(), n_texts)
                 if doc_id == one:
                     center, center_set = one, weighted
                 elif one == center and similarity(weighted, center_set) >= min_similarity:
@@ -167,7 +167,7 @@ def verify(pairs: DataFrame, texts: DataFrame, factors: np.ndarray, min_similari
     copies = members.select("center", F.col("center").alias("doc_id"), "block").distinct()
     rows = members.unionByName(copies).join(texts, "doc_id")
     placed = rows.repartition("center", "block").sortWithinPartitions("center", "block", F.col("doc_id") != F.col("center"))
-    return placed.select("center", "doc_id", "text").mapInArrow(compare, "doc_id long, center long")
+    return placed.select("center", "doc_id", "text", "spread").mapInArrow(compare, "doc_id long, center long")
 
 
 def connecting_pairs(groups: np.ndarray, sets: list[tuple[np.ndarray, np.ndarray]], n_first: int, min_similarity: float) -> list[tuple[int, int]]:
@@ -197,7 +197,7 @@ def connecting_pairs(groups: np.ndarray, sets: list[tuple[np.ndarray, np.ndarray
     return found
 
 
-def compare_buckets(buckets: DataFrame, texts: DataFrame, factors: np.ndarray, min_similarity: float) -> DataFrame:
+def compare_buckets(buckets: DataFrame, texts: DataFrame, n_texts: int, min_similarity: float) -> DataFrame:
     """Similar pairs (doc_id, center) that connect the roots of `buckets` (key, doc_id, root, n_shingles), from all pairs in a bucket."""
     digests = F.bit_xor(F.xxhash64("doc_id")).alias("one"), F.bit_xor(F.xxhash64("doc_id", F.lit(1))).alias("two")
     groups = buckets.groupBy("key", "root").agg(F.sum("n_shingles").alias("size"), F.count("*").alias("n"), *digests)
@@ -224,17 +224,17 @@ def compare_buckets(buckets: DataFrame, texts: DataFrame, factors: np.ndarray, m
 
         current, waiting = None, []
         for batch in batches:
-            for cell, block, doc_id, root, text in zip(*(batch.column(i) for i in range(5)), strict=True):
+            for cell, block, doc_id, root, text, spread in zip(*(batch.column(i) for i in range(6)), strict=True):
                 if cell.as_py() != current:
                     if waiting:
                         yield pairs(waiting)
                     current, waiting = cell.as_py(), []
                 hashes, counts = shingles(text.as_py())
-                waiting.append((doc_id.as_py(), root.as_py(), block.as_py(), (hashes, weigh(hashes, counts, factors))))
+                waiting.append((doc_id.as_py(), root.as_py(), block.as_py(), (hashes, weigh(counts, spread.values.to_numpy(), n_texts))))
         if waiting:
             yield pairs(waiting)
 
-    together = rows.select(F.struct("key", "cell").alias("cell"), "block", "doc_id", "root", "text").repartition("cell").sortWithinPartitions("cell", "block")
+    together = rows.select(F.struct("key", "cell").alias("cell"), "block", "doc_id", "root", "text", "spread").repartition("cell").sortWithinPartitions("cell", "block")
     return together.mapInArrow(compare, "doc_id long, center long")
 
 
@@ -288,19 +288,19 @@ def near_duplicate_groups(docs: DataFrame, min_similarity: float = MIN_SIMILARIT
     """
     spark = docs.sparkSession
     steps = Steps(spark, run_folder(spark, "near-duplicates"))
-    docs = docs.select("doc_id", F.col("text").cast("string"))
-    factors = shingle_factors(count_texts(docs))
-    sampled = steps.keep(sample_bands(docs, factors))
+    docs = steps.keep(docs.select(F.floor(F.monotonically_increasing_id() / CHUNK).alias("chunk"), "doc_id", F.col("text").cast("string")))
+    n_texts = docs.count()
+    sampled = steps.keep(sample_bands(docs, n_texts))
     first = sampled.groupBy("digest").agg(F.min("doc_id").alias("first"), F.first("n_shingles").alias("n_shingles"), F.first("keys").alias("keys"))
     members = first.select(F.col("first").alias("doc_id"), "n_shingles", F.explode("keys").alias("key"))
     shared = members.groupBy("key").agg(F.min("doc_id").alias("center"), F.count("*").alias("size")).where("size > 1").drop("size")
     buckets = steps.keep(members.join(shared, "key"))
-    texts = steps.keep(docs.join(buckets.select("doc_id").distinct(), "doc_id").dropDuplicates(["doc_id"]))
+    texts = steps.keep(sampled.select("doc_id", "text", "spread").join(buckets.select("doc_id").distinct(), "doc_id").dropDuplicates(["doc_id"]))
     roots = buckets.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("root")).distinct()
     to_center = buckets.where("doc_id != center").groupBy("doc_id", "center").agg(F.count("*").alias("n"))
     pairs = steps.keep(to_center.groupBy("doc_id").agg(F.max_by("center", F.struct("n", -F.col("center"))).alias("center")))
-    roots = join_roots(roots, verify(pairs, texts, factors, min_similarity), steps)
+    roots = join_roots(roots, verify(pairs, texts, n_texts, min_similarity), steps)
     rooted = buckets.join(roots.withColumnRenamed("a", "doc_id"), "doc_id")
-    roots = join_roots(roots, compare_buckets(rooted, texts, factors, min_similarity), steps)
+    roots = join_roots(roots, compare_buckets(rooted, texts, n_texts, min_similarity), steps)
     group = first.select("digest", "first").join(roots.withColumnRenamed("a", "first"), "first", "left").select("digest", F.coalesce("root", "first").alias("group_id"))
     return sampled.select("doc_id", "digest").join(group, "digest").select("doc_id", "group_id", (F.col("doc_id") == F.col("group_id")).alias("kept"))

@@ -170,6 +170,15 @@ def test_blocks_of_a_bucket_meet_each_other(spark, monkeypatch):
     test_near_copies_are_found_among_many_texts_that_share_a_passage(spark)
 
 
+def test_common_passages_count_little_in_a_large_vocabulary(spark):
+    share_package(spark)
+    passage = " ".join(f"w{i}" for i in range(300))
+    sharing = [f"{passage} " + " ".join(f"x{i}y{j}" for j in range(30)) for i in range(100)]
+    others = [" ".join(f"o{i}y{j}" for j in range(20_000)) for i in range(40)]
+    groups = near_duplicate_groups(spark.createDataFrame(list(enumerate([*sharing, *others])), "doc_id long, text string"), 0.65)
+    assert groups.where("kept").count() == 140
+
+
 def test_languages_are_learned_and_odd_texts_undetermined(spark, docs):
     spanish = [(1000 + i, text.replace("e", "ñ").replace("s", "ción"), "es", "x", 1.5) for i, text in enumerate(made_up(60, i) for i in range(40))]
     both = docs.union(spark.createDataFrame(spanish, docs.schema))
