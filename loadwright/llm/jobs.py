@@ -15,9 +15,12 @@ from loadwright.llm.packing import pack_documents
 from loadwright.llm.perplexity import judge_by_perplexity
 from loadwright.llm.pieces import encode_pieces
 from loadwright.llm.quality_rules import apply_quality_rules, fit_quality_model
+from loadwright.llm.suffix_tree import score_by_suffix_tree
+from loadwright.llm.token_alignment import align_tokens
 from loadwright.llm.token_store import read_token_store, write_token_store
 from loadwright.llm.tokens import tokenizer_file
 from loadwright.llm.url_filter import ALLOW, BLOCK, filter_urls
+from loadwright.llm.whitening import whiten
 from loadwright.session import run_folder, share_package
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -98,3 +101,19 @@ def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of near copies, and whether it is the one to keep."""
     return near_duplicate_groups(read_table(spark, folder, "documents"))
+
+
+def aligned_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, with corpus-wide counts of linked ids."""
+    return align_tokens(read_table(spark, folder, "documents"), tokenizer_file(BYTE_TOKENIZER), tokenizer_file(PIECE_MODEL))
+
+
+def documents_scored_by_suffix_tree(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document by a suffix tree; a fifth of them, chosen by key, is held out from learning."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    return score_by_suffix_tree(read_table(spark, folder, "documents").withColumn("held_out", held_out))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable embedding on the table's main components; a deviation beyond the range of a long is null."""
+    return whiten(read_table(spark, folder, "embeddings")).withColumn("deviation", F.col("deviation").try_cast("long"))
