@@ -22,7 +22,7 @@ SHARD_KEYS = 4_000_000
 #: Beyond this many shards their tasks grow instead, so that a chunk never sends rows of a few keys.
 MAX_SHARD_BITS = 17
 #: Bytes of text in a chunk, beyond which a new one starts.
-CHUNK_BYTES = 16_000_000
+CHUNK_BYTES = 8_000_000
 
 REQUESTS = "chunk long, shard long, keys binary, amounts binary"
 ANSWERS = "chunk long, shard long, totals binary, tally long"
