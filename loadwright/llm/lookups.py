@@ -23,6 +23,8 @@ SHARD_KEYS = 4_000_000
 MAX_SHARD_BITS = 17
 #: Bytes of text in a chunk, beyond which a new one starts.
 CHUNK_BYTES = 8_000_000
+#: Rows that are taken out of a batch together.
+ROWS_AT_ONCE = 256
 
 REQUESTS = "chunk long, shard long, keys binary, amounts binary"
 ANSWERS = "chunk long, shard long, totals binary, tally long"
@@ -68,8 +70,9 @@ def text_chunks(batches: Iterator, size: int = CHUNK_BYTES) -> Iterator[tuple[in
     from pyspark import TaskContext
 
     number, columns, waiting = TaskContext.get().partitionId() << 32, None, 0
-    for batch in batches:
-        for row in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+    parts = (batch.slice(first, ROWS_AT_ONCE) for batch in batches for first in range(0, len(batch), ROWS_AT_ONCE))
+    for part in parts:
+        for row in zip(*(column.to_pylist() for column in part.columns), strict=True):
             columns = columns or [[] for _ in row]
             for column, value in zip(columns, (*row[:-1], row[-1] or b""), strict=True):
                 column.append(value)

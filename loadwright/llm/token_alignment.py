@@ -29,6 +29,8 @@ from loadwright.session import run_folder
 WORD_START = re.compile(r"(?<=\S)(?= )")
 #: Words that can follow one another in one call of a tokenizer.
 PLAIN_WORD = re.compile(r" \S(?:.*\S)?", re.DOTALL)
+#: Words in such a call: the libraries need far more memory than the ids that they return.
+WORDS_AT_ONCE = 10_000
 #: A key is a scrambled id of the second side, so that shards get equal shares, and an id of the first.
 A_BITS = 20
 B_BITS = KEY_BITS - A_BITS
@@ -110,7 +112,8 @@ class Words:
         self.n_links = np.zeros(len(words), dtype=np.int64)
         self.keys, found = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
         plain = [i for i, word in enumerate(words) if PLAIN_WORD.fullmatch(word)]
-        self._align(plain, words, a, b, found)
+        for first in range(0, len(plain), WORDS_AT_ONCE):
+            self._align(plain[first : first + WORDS_AT_ONCE], words, a, b, found)
         for i in sorted(set(range(len(words))).difference(plain)):
             self._align([i], words, a, b, found)
         of_word = np.concatenate(found)
