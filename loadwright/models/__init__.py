@@ -8,6 +8,8 @@ from loadwright.models.claims import (
     evaluate,
     fit_logistic,
     load_model,
+    promote_better,
+    replace_model,
     save_model,
     score,
 )
@@ -20,6 +22,8 @@ __all__ = [
     "evaluate",
     "fit_logistic",
     "load_model",
+    "promote_better",
+    "replace_model",
     "save_model",
     "score",
 ]

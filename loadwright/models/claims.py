@@ -7,6 +7,7 @@ ML's distributed L-BFGS and model transform.  Only the fitted coefficients
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -18,7 +19,11 @@ from pyspark.sql import functions as F
 from loadwright.functions.hashing import keyed_split_label
 from loadwright.functions.money import money_to_long
 from loadwright.operators.dedup import dedup_keep_first
+from loadwright.session import unique_suffix
+from loadwright.storage import exists, matching, move
 
+#: Follows a saved model's path in that of a complete one that is about to replace it; the time comes next.
+COMPLETE_MODEL = "__replacement_"
 # Numeric claim columns used as they are, in model order.
 NUMERIC_FEATURES = (
     "kids_driving",
@@ -151,8 +156,30 @@ def save_model(model: LogisticRegressionModel, path: str) -> str:
     return path
 
 
+def replace_model(model: LogisticRegressionModel, path: str) -> str | None:
+    """Put `model` in the place of the one saved at `path`; returns where the old one stays, for a way back.
+
+    The new model is saved beside the old one and takes its place only when it is complete.
+    Whenever a run stops, :func:`load_model` finds a complete model: the old one until then,
+    the new one from then on.
+    """
+    spark = SparkSession.active()
+    version = f"{time.time_ns():020d}_{unique_suffix()}"
+    model.write().save(f"{path}__partial_{version}")
+    complete = f"{path}{COMPLETE_MODEL}{version}"
+    move(spark, f"{path}__partial_{version}", complete)
+    previous = f"{path}__previous_{version}" if exists(spark, path) else None
+    if previous:
+        move(spark, path, previous)
+    move(spark, complete, path)
+    return previous
+
+
 def load_model(path: str) -> LogisticRegressionModel:
-    return LogisticRegressionModel.load(path)
+    """The model saved at `path`, or a complete one on its way there."""
+    spark = SparkSession.active()
+    waiting = [] if exists(spark, path) else matching(spark, f"{path}{COMPLETE_MODEL}*")
+    return LogisticRegressionModel.load(waiting[-1] if waiting else path)
 
 
 def auc(scored: DataFrame, label_col: str = "label", score_col: str = "probability") -> float:
@@ -180,3 +207,21 @@ def evaluate(scored: DataFrame, label_col: str = "label") -> DataFrame:
         ("auc", area),
     ]
     return spark.createDataFrame(rows, "metric string, value double")
+
+
+def promote_better(candidate: LogisticRegressionModel, path: str, test: DataFrame) -> DataFrame:
+    """Compare `candidate` with the model saved at `path` on the same rows and leave the better one there.
+
+    Returns a row per model (`saved`, `retrained`): n_test, auc and whether it is the one
+    promoted.  The saved model stays if both are equally good, or if `test` lacks one of
+    the classes, so that neither has an area under its curve.
+    """
+    spark = test.sparkSession
+    labels = {row["label"]: row["count"] for row in test.where("label IS NOT NULL").groupBy("label").count().collect()}
+    models = {"saved": load_model(path), "retrained": candidate}
+    areas = {name: auc(score(model, test)) if len(labels) > 1 else None for name, model in models.items()}
+    promoted = "retrained" if len(labels) > 1 and areas["retrained"] > areas["saved"] else "saved"
+    if promoted == "retrained":
+        replace_model(candidate, path)
+    rows = [(name, sum(labels.values()), area, name == promoted) for name, area in areas.items()]
+    return spark.createDataFrame(rows, "model string, n_test long, auc double, promoted boolean")

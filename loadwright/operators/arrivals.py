@@ -57,19 +57,14 @@ def earliest_arrival_after_key(df: DataFrame, key: str, time_col: str, ranges: i
     qs = [i / ranges for i in range(1, ranges)]
     bounds = per_key.agg(F.percentile_approx(key, qs, 10000)).first()[0] if qs else None
     ranged = per_key.withColumn("__range", key_range(key, sorted(set(b for b in bounds or [] if b is not None))))
-    within = ranged.withColumn(
-        "__within",
-        F.min("__first").over(
-            Window.partitionBy("__range").orderBy(key).rowsBetween(1, Window.unboundedFollowing)
-        ),
-    )
+    # Keys descend, so that the frame only grows: Spark then keeps one running minimum.
+    larger = Window.partitionBy("__range").orderBy(F.desc(key)).rowsBetween(Window.unboundedPreceding, -1)
+    within = ranged.withColumn("__within", F.min("__first").over(larger))
     # One row per range, so this small window and its broadcast are bounded by ``ranges``.
     per_range = ranged.groupBy("__range").agg(F.min("__first").alias("__range_first"))
     after = per_range.select(
         "__range",
-        F.min("__range_first").over(Window.orderBy("__range").rowsBetween(1, Window.unboundedFollowing)).alias(
-            "__after"
-        ),
+        F.min("__range_first").over(Window.orderBy(F.desc("__range")).rowsBetween(Window.unboundedPreceding, -1)).alias("__after"),
     )
     return within.join(F.broadcast(after), "__range").select(key, F.least("__within", "__after").alias("__bound"))
 

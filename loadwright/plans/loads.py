@@ -19,11 +19,12 @@ from loadwright.operators.profiling import high_water_mark_value
 from loadwright.operators.projection import filter_above_mark
 from loadwright.sinks.catalog import (
     bucketing,
-    finish_interrupted_replace,
+    finish_interrupted_write,
     table_append_by_name,
     table_overwrite,
 )
 from loadwright.sinks.jdbc import jdbc_overwrite
+from loadwright.sinks.parts import merge_in_parts, part_layout, read_parts
 from loadwright.sources.jdbc import JdbcConn, jdbc_table_scan
 from loadwright.session import checkpoint_root
 
@@ -50,7 +51,7 @@ def incremental_load_by_key(source: DataFrame, table: str, keys: Sequence[str])
     order.  A missing or empty table receives the whole source.
     """
     spark = source.sparkSession
-    finish_interrupted_replace(spark, table)
+    finish_interrupted_write(spark, table)
     if not _has_rows(spark, table):
         table_append_by_name(source, table)
         return spark.table(table)
@@ -67,11 +68,12 @@ def incremental_load_by_mark(source: DataFrame, table: str, col: str) -> DataFra
     empty table has no mark, and then the whole source loads).  The filter is a
     typed predicate, so a JDBC or Parquet source evaluates it and only rows
     above the mark are transferred.  Late rows at or below the mark are never
-    loaded; :func:`incremental_load_by_key` catches those.  The append commits
-    all its rows or none, so a rerun after a stopped run finds the same mark.
+    loaded; :func:`incremental_load_by_key` catches those.  Rows are only appended once
+    all of them are stored, and a rerun first finishes such an append.  So the mark
+    never lies above rows that did not arrive.
     """
     spark = source.sparkSession
-    finish_interrupted_replace(spark, table)
+    finish_interrupted_write(spark, table)
     mark = high_water_mark_value(spark.table(table), col) if spark.catalog.tableExists(table) else None
     delta = filter_above_mark(source, col, mark)
     if spark.catalog.tableExists(table):
@@ -98,7 +100,7 @@ def incremental_load_by_mark_from_jdbc(
     """
     from loadwright.sources.jdbc import jdbc_bounds
 
-    finish_interrupted_replace(spark, table)
+    finish_interrupted_write(spark, table)
     mark = high_water_mark_value(spark.table(table), col) if spark.catalog.tableExists(table) else None
     bounds = jdbc_bounds(spark, conn, source_table, col, above=mark)
     if bounds[0] is None:
@@ -118,24 +120,31 @@ def merge_keep_first(
 
     Source and table rows are stacked with a boolean column ``__from_source``;
     per key the row that sorts first by ``preference`` (then by every column,
-    so ties resolve the same way on every run) is kept.  The merged result is
-    written as a new table and swapped in, so the target is never read and
-    overwritten by the same job.  Rerunning with the same source changes
-    nothing as long as ``preference`` is a function of the rows alone.
+    so ties resolve the same way on every run) is kept.  Rerunning with the same
+    source changes nothing as long as ``preference`` is a function of the rows alone.
+
+    A table in parts of one of the keys (see :func:`load_in_parts`) is merged in place:
+    only parts that change are written.  Any other table is written anew and swapped in.
     """
     spark = source.sparkSession
-    finish_interrupted_replace(spark, table)
+
+    def combine(target: DataFrame, source: DataFrame) -> DataFrame:
+        cols = target.columns
+        stacked = source.select(*cols, F.lit(True).alias("__from_source")).unionByName(
+            target.select(*cols, F.lit(False).alias("__from_source"))
+        )
+        tiebreak = [F.col(f"`{c}`").asc_nulls_first() for c in cols]
+        w = Window.partitionBy(*keys).orderBy(*preference, *tiebreak)
+        return stacked.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).select(*cols)
+
+    layout = part_layout(spark, table)
+    if layout and layout[0] in keys:
+        merge_in_parts(source, table, combine)
+        return read_parts(spark, table)
+    finish_interrupted_write(spark, table)
     if not spark.catalog.tableExists(table):
         return full_load(source, table)
-    target = spark.table(table)
-    cols = target.columns
-    stacked = source.select(*cols, F.lit(True).alias("__from_source")).unionByName(
-        target.select(*cols, F.lit(False).alias("__from_source"))
-    )
-    tiebreak = [F.col(f"`{c}`").asc_nulls_first() for c in cols]
-    w = Window.partitionBy(*keys).orderBy(*preference, *tiebreak)
-    merged = stacked.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).select(*cols)
-    table_overwrite(merged, table, bucketing(spark, table))
+    table_overwrite(combine(spark.table(table), source), table, bucketing(spark, table))
     return spark.table(table)
 
 

@@ -12,6 +12,7 @@ from loadwright.models.claims import (
     evaluate,
     fit_logistic,
     load_model,
+    promote_better,
     save_model,
     score,
 )
@@ -66,6 +67,22 @@ def score_new_claims_with_existing_model(spark: SparkSession, folder: str, model
     return score(load_model(path), claim_features(new, with_split=False))
 
 
+def claim_model_retrain_and_promote(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Refit the classifier on the current source and keep it if it beats the saved one on held-out claims.
+
+    `model_path` holds the saved model, and afterwards the better of the two.  Without a
+    path, the earlier job comes first: it fits a model on the warehouse copy and saves it.
+    """
+    if model_path is None:
+        earlier = _fit_on_train(claim_features(read(spark, folder, CLAIMS_WAREHOUSE)))
+        model_path = save_model(earlier, run_folder(spark, "claim-model"))
+    features = claims_model_features(spark, folder).persist()
+    try:
+        return promote_better(_fit_on_train(features), model_path, features.where("split = 'test'"))
+    finally:
+        features.unpersist()
+
+
 def evaluate_claim_model(spark: SparkSession, folder: str) -> DataFrame:
     """Test-part size, positive rate, accuracy and ROC area of the fitted classifier."""
     features = claims_model_features(spark, folder)

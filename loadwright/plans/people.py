@@ -14,6 +14,7 @@ from loadwright.operators.profiling import column_profile, high_water_mark, high
 from loadwright.operators.projection import filter_above_mark
 from loadwright.operators.reconcile import changed_columns
 from loadwright.plans.common import PEOPLE_SOURCE, PEOPLE_WAREHOUSE, read, run_database
+from loadwright.plans.history import merge_versions
 from loadwright.plans.loads import full_load, write_quarantine
 
 AS_OF = dt.date(2025, 1, 1)
@@ -29,6 +30,14 @@ def full_load_policyholders(spark: SparkSession, folder: str, database: str | No
     return full_load(_people(spark, folder), f"{db}.people")
 
 
+def policyholders_version_history(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
+    """Merge the people source into a history table that begins with the versions of the warehouse copy."""
+    table = f"{run_database(spark, database)}.people_history"
+    if not spark.catalog.tableExists(table):
+        merge_versions(read(spark, folder, PEOPLE_WAREHOUSE), table, "people_id", "updated_at")
+    return merge_versions(_people(spark, folder), table, "people_id", "updated_at")
+
+
 def with_parsed_dob(people: DataFrame, as_of: dt.date | str = AS_OF) -> DataFrame:
     """``dob`` parsed to a date and ``age`` in whole 365-day periods at ``as_of`` appended."""
     parsed = people.withColumn("dob", parse_mdy_date("dob"))

@@ -1,8 +1,8 @@
 """Warehouse tables in the session catalog.
 
-Writes go through Spark's file commit protocol: an append or overwrite job
-makes its files visible only when the whole job commits, so a job stopped
-partway leaves the table as it was.
+Overwrites write a new table, and appends write their rows to a table beside the target.
+Only when that is complete does it take effect, and a run that stops meanwhile is
+finished by the next one (:func:`finish_interrupted_write`).
 """
 
 from __future__ import annotations
@@ -13,9 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.session import unique_suffix
+from loadwright.storage import exists, matching, move
 
 #: Follows the table's name in that of its complete replacement; the time comes next.
 COMPLETE = "__replacement_"
+#: The same for a table whose complete rows are to be added.
+APPENDED = "__append_"
 
 
 def split_name(table: str) -> tuple[str | None, str]:
@@ -61,6 +64,8 @@ def table_overwrite(df: DataFrame, table: str, bucket_by: tuple[str, int] | None
         spark.sql(f"DROP TABLE IF EXISTS {partial}")
         raise
     spark.sql(f"ALTER TABLE {partial} RENAME TO {complete}")
+    if spark.catalog.tableExists(table):
+        _finish_appends(spark, table)  # what a stopped run was adding goes with the old table
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     spark.sql(f"ALTER TABLE {complete} RENAME TO {table}")
 
@@ -83,7 +88,7 @@ def table_append_by_position(df: DataFrame, table: str) -> None:
     width = len(spark.table(table).columns)
     if width != len(df.columns):
         raise ValueError(f"{table} has {width} columns, the input has {len(df.columns)}")
-    df.write.insertInto(table)
+    _append(df, table)
 
 
 def table_append_by_name(df: DataFrame, table: str) -> None:
@@ -104,24 +109,85 @@ def table_append_by_name(df: DataFrame, table: str) -> None:
     extra = [c for c in df.columns if c.lower() not in lowered]
     if extra:
         raise ValueError(f"columns {extra} are not in {table}")
-    df.select(*[F.col(f"`{c}`") for c in target.columns]).write.insertInto(table)
+    _append(df.select(*[F.col(f"`{c}`") for c in target.columns]), table)
 
 
-def finish_interrupted_replace(spark: SparkSession, table: str) -> bool:
-    """Complete a replacement that stopped after the old table was dropped.
+def _location(spark: SparkSession, table: str) -> str:
+    return spark.sql(f"DESCRIBE EXTENDED {table}").where("col_name = 'Location'").first()["data_type"]
+
+
+def _append(df: DataFrame, table: str) -> None:
+    """Add rows, in the table's column order, so that a stopped run leaves none or is finished later.
+
+    The rows are first written to a table of the same layout.  When it is complete and named
+    as such, its files are moved into the target's folder one by one.  Tables with
+    partition columns get their rows by a plain insert.
+    """
+    spark = df.sparkSession
+    if any(column.isPartition for column in spark.catalog.listColumns(table)):
+        df.write.insertInto(table)
+        return
+    suffix = unique_suffix()
+    partial, complete = f"{table}__partial_{suffix}", f"{table}{APPENDED}{time.time_ns():020d}_{suffix}"
+    spark.sql(f"CREATE TABLE {partial} LIKE {table}")
+    try:
+        df.write.insertInto(partial)
+    except Exception:
+        spark.sql(f"DROP TABLE IF EXISTS {partial}")
+        raise
+    spark.sql(f"ALTER TABLE {partial} RENAME TO {complete}")
+    _move_rows(spark, complete, table)
+    spark.sql(f"DROP TABLE {complete}")
+
 
-    Only complete replacements count, and of several the latest.  Every load that
-    keeps rows of its target calls this before it looks for the target.  Returns
-    True when a table was renamed into place.
+def _move_rows(spark: SparkSession, source: str, table: str) -> int:
+    """Move the data files of one table to another; returns how many were left to move."""
+    target = _location(spark, table)
+    files = matching(spark, f"{_location(spark, source)}/part-*")
+    for path in files:
+        place = f"{target}/{path.rsplit('/', 1)[1]}"
+        if not exists(spark, place):  # else another run has just moved it
+            move(spark, path, place)
+    if files:
+        spark.catalog.refreshTable(table)
+    return len(files)
+
+
+def finish_interrupted_write(spark: SparkSession, table: str) -> None:
+    """Complete what a stopped run left half done: a replacement of the table, or an append to it.
+
+    Every load calls this before it looks at its target.  Appended rows whose table was
+    complete are all added, each once; incomplete ones are not, and their load runs again.
     """
+    finish_interrupted_replace(spark, table)
     if spark.catalog.tableExists(table):
-        return False
+        _finish_appends(spark, table)
+
+
+def _finish_appends(spark: SparkSession, table: str) -> None:
+    for name in _tables_beside(spark, table, APPENDED):
+        _move_rows(spark, name, table)
+
+
+def _tables_beside(spark: SparkSession, table: str, kind: str) -> list[str]:
+    """Names of the tables that complete writes to `table` go through, the oldest first."""
     db, name = split_name(table)
     if db and not spark.catalog.databaseExists(db):
-        return False
+        return []
     within = f" IN {db}" if db else ""
-    names = [row["tableName"] for row in spark.sql(f"SHOW TABLES{within} LIKE '{name}{COMPLETE}*'").collect()]
-    if not names:
+    found = spark.sql(f"SHOW TABLES{within} LIKE '{name}{kind}*'").collect()
+    return sorted(f"{db + '.' if db else ''}{row['tableName']}" for row in found)
+
+
+def finish_interrupted_replace(spark: SparkSession, table: str) -> bool:
+    """Complete a replacement that stopped after the old table was dropped.
+
+    Only complete replacements count, and of several the latest.  Returns True when
+    a table was renamed into place.
+    """
+    if spark.catalog.tableExists(table):
         return False
-    spark.sql(f"ALTER TABLE {db + '.' if db else ''}{max(names)} RENAME TO {table}")
-    return True
+    waiting = _tables_beside(spark, table, COMPLETE)
+    if waiting:
+        spark.sql(f"ALTER TABLE {waiting[-1]} RENAME TO {table}")
+    return bool(waiting)

@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loadwright.operators.dedup import dedup_keep_first
 from loadwright.operators.joins import anti_join_new_rows
-from loadwright.sinks.catalog import table_append_by_name
+from loadwright.sinks.catalog import finish_interrupted_write, table_append_by_name
 
 
 def known_keys(target: DataFrame, batch_keys: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -53,6 +53,7 @@ def first_row_per_key_appender(
         first = dedup_keep_first(rows, keys, order_by)
         if output_columns:
             first = first.select(*output_columns)
+        finish_interrupted_write(spark, table)
         if not spark.catalog.tableExists(table):
             table_append_by_name(first, table)
             return

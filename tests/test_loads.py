@@ -15,6 +15,7 @@ from loadwright.plans.loads import (
 )
 from loadwright.sinks.catalog import bucketing
 from loadwright.sinks import jdbc_overwrite, table_append_by_name, table_append_by_position, table_overwrite
+from loadwright.storage import move
 from loadwright.sources import csv_scan, embedded_derby, jdbc_query_scan, jdbc_table_scan
 
 
@@ -251,3 +252,34 @@ def test_published_table_is_read_in_ranges_with_null_keys(spark):
     data = spark.createDataFrame([(None,), *((i,) for i in range(50))], "k int")
     back = publish_relational(data, embedded_derby(spark, "ranges"), "t", "k", num_partitions=4)
     assert back.rdd.getNumPartitions() == 4 and rows(back, "k") == rows(data, "k")
+
+
+@pytest.mark.parametrize("moved", [0, 1, 3])
+@pytest.mark.parametrize("load", [lambda s, t: incremental_load_by_key(s, t, ["id"]), lambda s, t: incremental_load_by_mark(s, t, "id")])
+def test_half_done_append_is_finished_before_the_next_load(spark, monkeypatch, load, moved):
+    table = f"{fresh_db(spark)}.t"
+    full_load(spark.range(10), table)
+    source = spark.range(0, 40, numPartitions=4)
+    done = []
+
+    def stopping(spark, path, place):
+        if len(done) == moved:
+            raise OSError("stopped")
+        done.append(place)
+        move(spark, path, place)
+
+    monkeypatch.setattr("loadwright.sinks.catalog.move", stopping)
+    with pytest.raises(OSError, match="stopped"):
+        load(source, table)
+    monkeypatch.undo()
+    for _ in range(2):
+        assert rows(load(source, table), "id") == rows(source, "id")
+    assert rows(full_load(spark.range(3), table), "id") == [(0,), (1,), (2,)]
+
+
+def test_append_keeps_the_buckets(spark):
+    table = f"{fresh_db(spark)}.t"
+    full_load(spark.range(10), table, bucket_by=("id", 4))
+    table_append_by_name(spark.range(10, 20), table)
+    assert rows(spark.table(table).where("id = 13"), "id") == [(13,)] and spark.table(table).count() == 20
+    assert bucketing(spark, table) == ("id", 4)

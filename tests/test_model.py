@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from loadwright.models.claims import auc, fit_logistic, load_model, save_model, score
+from loadwright.models.claims import auc, fit_logistic, load_model, promote_better, replace_model, save_model, score
 from loadwright.plans import model
+from loadwright.storage import move
 
 
 def exact_logistic(X, y, iters=50):
@@ -118,3 +119,48 @@ def test_export_claims_scored_with_saved_model(spark, sf001):
     assert scored.columns == ["ID", "label", "raw_prediction", "probability", "prediction"]
     assert scored.where("ID IS NULL").count() == 0
     assert auc(scored) >= 0.65
+
+
+def labelled(spark, slope, n=400):
+    """Made-up rows whose label depends on the one feature, more or less strongly."""
+    feature = F.sin(F.col("id")).alias("x")
+    rows = spark.range(n).select("id", feature)
+    label = (F.col("x") * slope + F.cos(F.col("id") * 7) > 0).cast("int")
+    return rows.select("id", label.alias("label"), F.array("x").alias("features"))
+
+
+def test_better_model_is_promoted_and_the_old_one_kept_beside_it(spark, scratch):
+    path = f"{scratch}/model"
+    good, bad = fit_logistic(labelled(spark, 3.0)), fit_logistic(labelled(spark, -3.0))
+    save_model(bad, path)
+    test = labelled(spark, 3.0)
+    found = {r.model: r for r in promote_better(good, path, test).collect()}
+    assert found["retrained"].promoted and not found["saved"].promoted
+    assert found["retrained"].auc > 0.8 > 0.2 > found["saved"].auc and found["saved"].n_test == 400
+    assert load_model(path).coefficients == good.coefficients
+    again = {r.model: r.promoted for r in promote_better(good, path, test).collect()}
+    assert again == {"saved": True, "retrained": False}
+    one_class = promote_better(bad, path, test.where("label = 1")).collect()
+    assert [(r.auc, r.promoted) for r in one_class] == [(None, True), (None, False)]
+
+
+@pytest.mark.parametrize("moves", [0, 1, 2])
+def test_a_complete_model_can_be_loaded_wherever_a_replacement_stops(spark, scratch, monkeypatch, moves):
+    path = f"{scratch}/model"
+    old, new = fit_logistic(labelled(spark, -3.0)), fit_logistic(labelled(spark, 3.0))
+    save_model(old, path)
+    done = []
+
+    def stopping(spark, source, target):
+        if len(done) == moves:
+            raise OSError("stopped")
+        done.append(target)
+        move(spark, source, target)
+
+    monkeypatch.setattr("loadwright.models.claims.move", stopping)
+    with pytest.raises(OSError, match="stopped"):
+        replace_model(new, path)
+    monkeypatch.undo()
+    assert load_model(path).coefficients == (new if moves == 2 else old).coefficients
+    replace_model(new, path)
+    assert load_model(path).coefficients == new.coefficients

@@ -198,6 +198,15 @@ def test_repeated_rows_of_a_very_hot_row_are_exact(spark):
     assert got == Counter({"hot": 25002, "a": 1})
 
 
+def test_late_arrivals_take_time_in_proportion_to_a_range(spark):
+    from loadwright.operators.arrivals import late_arrivals
+
+    n = 100_000
+    df = spark.range(n).select(F.col("id").alias("k"), F.timestamp_seconds(F.when(F.col("id") == 7, n).otherwise(F.col("id"))).alias("t"))
+    late = late_arrivals(df, "k", "t", ranges=1).collect()
+    assert [(r.k, r.late_by_micros) for r in late] == [(7, (n - 8) * 1_000_000)]
+
+
 @pytest.mark.parametrize("ranges", [1, 3, 64])
 def test_late_arrivals_match_brute_force(spark, ranges):
     import datetime as dt
