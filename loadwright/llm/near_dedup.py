@@ -22,14 +22,15 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loadwright.llm.lookups import KEY_BITS, REQUESTS, answer, answers_in_order, ask, distinct_keys, shard_bits, text_chunks
 from loadwright.llm.words import mix, window_hashes, word_hashes, word_spans
 from loadwright.session import run_folder
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 BANDS, ROWS = 16, 4
-#: Texts whose shingles are counted, and looked up, together.
-CHUNK = 256
+#: Bytes of text for each different shingle of a chunk, at least; the number of shards follows from it.
+BYTES_PER_SHINGLE = 5
 #: Shingles share their random draws by the low bits of their hashes.
 DRAW_BITS = 14
 #: Members of a center that one task compares with it.
@@ -38,12 +39,12 @@ BLOCK = 2000
 BLOCK_SHINGLES = 1 << 18
 
 
-def shingles(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+def shingles(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingles of a text as ascending 64-bit hashes, and how often each occurs.
 
     A text of fewer words than a shingle counts as one shingle, and one without words has none.
     """
-    raw = np.frombuffer((text or "").encode("utf-8", "replace"), dtype=np.uint8)
+    raw = np.frombuffer(text, dtype=np.uint8)
     words = word_hashes(raw, *word_spans(raw))
     return np.unique(window_hashes(words, min(SHINGLE_WORDS, max(1, len(words)))), return_counts=True)
 
@@ -95,49 +96,71 @@ def similarity(one: tuple[np.ndarray, np.ndarray], other: tuple[np.ndarray, np.n
     return shared / total if total else 1.0
 
 
-def count_texts(docs: DataFrame) -> DataFrame:
-    """chunk, shingle and n, the number of rows of `docs` (chunk, text) that have the shingle, where more than one has it."""
+def shingles_of(texts: list[bytes]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """Each text's distinct shingles; the keys of all of them in ascending order; and the place there of every text's shingles in turn."""
+    found = [shingles(text)[0] for text in texts]
+    keys, place = distinct_keys((np.concatenate(found) >> np.uint64(64 - KEY_BITS)).astype(np.int64))
+    return found, keys, place
 
-    def count(batches: Iterator) -> Iterator:
+
+def pack_texts(docs: DataFrame) -> DataFrame:
+    """`docs` (doc_id, text) in chunks of bounded size, with the number of their different shingles."""
+
+    def pack_chunk(batches: Iterator) -> Iterator:
         import pyarrow as pa
+        import zstandard
 
-        for batch in batches:
-            chunks = batch.column(0).to_numpy()
-            for chunk in np.unique(chunks):
-                found = [shingles(batch.column(1)[int(i)].as_py())[0] for i in np.flatnonzero(chunks == chunk)]
-                hashes, counts = np.unique(np.concatenate(found), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(hashes), chunk)), pa.array(hashes.view(np.int64)), pa.array(counts)], names=["chunk", "shingle", "n"])
+        for chunk, (doc_ids, texts) in text_chunks(batches):
+            packed = zstandard.compress(b"".join(texts), 3)
+            row = [[chunk], [doc_ids], [[len(text) for text in texts]], [packed]]
+            kinds = pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()
+            yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(row, kinds, strict=True)], names=["chunk", "doc_ids", "sizes", "packed"])
+
+    return docs.select("doc_id", F.col("text").cast("binary")).mapInArrow(pack_chunk, "chunk long, doc_ids array<long>, sizes array<long>, packed binary")
 
-    counted = docs.select("chunk", "text").mapInArrow(count, "chunk long, shingle long, n long")
-    return counted.withColumn("n", F.sum("n").over(Window.partitionBy("shingle"))).where("n > 1")
 
+def unpack_texts(row: dict) -> list[bytes]:
+    import zstandard
 
-def sample_bands(docs: DataFrame, n_texts: int) -> DataFrame:
-    """Every row of `docs` (chunk, doc_id, text) with a digest of the text, its number of shingles, in how many texts each occurs, and band keys.
+    text = zstandard.decompress(row["packed"])
+    ends = np.cumsum(row["sizes"]).tolist()
+    return [text[end - size : end] for end, size in zip(ends, row["sizes"], strict=True)]
+
+
+def sample_bands(chunks: DataFrame, n_texts: int) -> DataFrame:
+    """Every document of `chunks` with a digest of its text, its number of shingles, in how many texts each occurs, and band keys.
 
     A text without words has no keys.
     """
+    n_bytes = chunks.agg(F.coalesce(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b)), F.lit(0))).first()[0]
+    bits = shard_bits(n_bytes // BYTES_PER_SHINGLE)
+
+    def ask_counts(batches: Iterator) -> Iterator:
+        for batch in batches:
+            for row in batch.to_pylist():
+                _, keys, place = shingles_of(unpack_texts(row))
+                if len(keys):
+                    yield ask(row["chunk"], keys, np.bincount(place), bits)
 
-    def sample(texts, counted):
+    def sample(table, answers):
         import pyarrow as pa
 
-        known, n = counted["shingle"].to_numpy().view(np.uint64), counted["n"].to_numpy()
-        known, at = np.unique(known, return_index=True)
-        n, rows = n[at], []
-        for doc_id, text in zip(texts["doc_id"].to_pylist(), texts["text"].to_pylist(), strict=True):
+        row = table.to_pylist()[0]
+        texts, rows, first = unpack_texts(row), [], 0
+        spreads = answers_in_order(answers)[shingles_of(texts)[2]]
+        for doc_id, text in zip(row["doc_ids"], texts, strict=True):
             hashes, counts = shingles(text)
-            spread = np.ones(len(hashes), dtype=np.int64)
-            if len(known):
-                place = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-                spread = np.where(known[place] == hashes, n[place], 1)
+            spread = spreads[first : first + len(hashes)]
+            first += len(hashes)
             keys = band_keys(hashes, weigh(counts, spread, n_texts)) if len(hashes) else np.zeros(0, dtype=np.int64)
-            rows.append((doc_id, text, sha256((text or "").encode("utf-8", "replace")).digest(), len(hashes), spread, keys))
-        kinds = [pa.int64(), pa.string(), pa.binary(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
-        names = ["doc_id", "text", "digest", "n_shingles", "spread", "keys"]
+            rows.append((doc_id, sha256(text).digest(), len(hashes), spread, keys))
+        kinds = [pa.int64(), pa.binary(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
+        names = ["doc_id", "digest", "n_shingles", "spread", "keys"]
         return pa.table([pa.array([row[i] for row in rows], kind) for i, kind in enumerate(kinds)], names=names)
 
-    both = docs.select("chunk", "doc_id", "text").groupBy("chunk").cogroup(count_texts(docs).groupBy("chunk"))
-    return both.applyInArrow(sample, "doc_id long, text string, digest binary, n_shingles long, spread array<long>, keys array<long>")
+    answers = answer(chunks.mapInArrow(ask_counts, REQUESTS))
+    both = chunks.groupBy("chunk").cogroup(answers.groupBy("chunk"))
+    return both.applyInArrow(sample, "doc_id long, digest binary, n_shingles long, spread array<long>, keys array<long>")
 
 
 def verify(pairs: DataFrame, texts: DataFrame, n_texts: int, min_similarity: float) -> DataFrame:
@@ -154,7 +177,7 @@ def verify(pairs: DataFrame, texts: DataFrame, n_texts: int, min_similarity: flo
         for batch in batches:
             found = []
             for one, doc_id, text, spread in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2), batch.column(3), strict=True):
-                hashes, counts = shingles(text.as_py())
+                hashes, counts = shingles(text.as_py().encode())
                 weighted = hashes, weigh(counts, spread.values.to_numpy(), n_texts)
                 if doc_id == one:
                     center, center_set = one, weighted
@@ -229,7 +252,7 @@ def compare_buckets(buckets: DataFrame, texts: DataFrame, n_texts: int, min_simi
                     if waiting:
                         yield pairs(waiting)
                     current, waiting = cell.as_py(), []
-                hashes, counts = shingles(text.as_py())
+                hashes, counts = shingles(text.as_py().encode())
                 waiting.append((doc_id.as_py(), root.as_py(), block.as_py(), (hashes, weigh(counts, spread.values.to_numpy(), n_texts))))
         if waiting:
             yield pairs(waiting)
@@ -288,14 +311,17 @@ def near_duplicate_groups(docs: DataFrame, min_similarity: float = MIN_SIMILARIT
     """
     spark = docs.sparkSession
     steps = Steps(spark, run_folder(spark, "near-duplicates"))
-    docs = steps.keep(docs.select(F.floor(F.monotonically_increasing_id() / CHUNK).alias("chunk"), "doc_id", F.col("text").cast("string")))
-    n_texts = docs.count()
-    sampled = steps.keep(sample_bands(docs, n_texts))
+    docs = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    chunks = steps.keep(pack_texts(docs))
+    n_texts = chunks.agg(F.coalesce(F.sum(F.size("doc_ids")), F.lit(0))).first()[0]
+    sampled = steps.keep(sample_bands(chunks, n_texts))
     first = sampled.groupBy("digest").agg(F.min("doc_id").alias("first"), F.first("n_shingles").alias("n_shingles"), F.first("keys").alias("keys"))
     members = first.select(F.col("first").alias("doc_id"), "n_shingles", F.explode("keys").alias("key"))
     shared = members.groupBy("key").agg(F.min("doc_id").alias("center"), F.count("*").alias("size")).where("size > 1").drop("size")
     buckets = steps.keep(members.join(shared, "key"))
-    texts = steps.keep(sampled.select("doc_id", "text", "spread").join(buckets.select("doc_id").distinct(), "doc_id").dropDuplicates(["doc_id"]))
+    spreads = sampled.select("doc_id", "digest", "spread").join(buckets.select("doc_id").distinct(), "doc_id").dropDuplicates(["doc_id"])
+    whole = docs.withColumn("digest", F.unhex(F.sha2("text", 256)))
+    texts = steps.keep(whole.join(spreads, ["doc_id", "digest"]).dropDuplicates(["doc_id"]).select("doc_id", "text", "spread"))
     roots = buckets.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("root")).distinct()
     to_center = buckets.where("doc_id != center").groupBy("doc_id", "center").agg(F.count("*").alias("n"))
     pairs = steps.keep(to_center.groupBy("doc_id").agg(F.max_by("center", F.struct("n", -F.col("center"))).alias("center")))
