@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 from pyspark.sql import DataFrame
 
-#: Keys are whole numbers below 2 to this power.
+#: Hashes are cut to whole numbers below 2 to this power.
 KEY_BITS = 52
 #: Keys that a shard's task holds at a time, on average.
 SHARD_KEYS = 4_000_000
@@ -53,7 +53,7 @@ def distinct_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if not len(keys):
         return keys, np.zeros(0, dtype=np.int64)
     index_bits = len(keys).bit_length()
-    dropped = max(0, KEY_BITS + index_bits - 63)
+    dropped = max(0, int(keys.max()).bit_length() + index_bits - 63)
     order = np.sort((keys >> dropped) << index_bits | np.arange(len(keys))) & ((1 << index_bits) - 1)
     ordered = keys[order]
     if np.any(ordered[1:] < ordered[:-1]):  # keys that differ in the dropped bits only
@@ -89,11 +89,11 @@ def shard_bits(keys: int) -> int:
     return min(MAX_SHARD_BITS, (max(0, keys - 1) // SHARD_KEYS).bit_length())
 
 
-def ask(chunk: int, keys: np.ndarray, amounts: np.ndarray, bits: int):
+def ask(chunk: int, keys: np.ndarray, amounts: np.ndarray, bits: int, key_bits: int = KEY_BITS):
     """The rows in which a chunk asks for its keys (ascending, distinct) and adds its own amounts to them."""
     import pyarrow as pa
 
-    shards, first = np.unique(keys >> (KEY_BITS - bits), return_index=True)
+    shards, first = np.unique(keys >> (key_bits - bits), return_index=True)
     ranges = list(zip(first.tolist(), [*first[1:].tolist(), len(keys)], strict=True))
     return pa.RecordBatch.from_pydict({
         "chunk": pa.array([chunk] * len(ranges), pa.int64()),

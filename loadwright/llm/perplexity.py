@@ -1,140 +1,183 @@
 """Quality by language model: interpolated modified Kneser-Ney over bytes, trained on trusted text.
 
-The counts never come together on one machine.  Documents are packed into chunks of
-bounded size, and each chunk lists the distinct n-grams that it needs.  Joins on the
-n-gram find their counts and those of their contexts, order by order, and send each
-chunk the probabilities of its own n-grams, with which it scores its documents.
+The counts never come together on one machine.  Documents are packed into chunks, and
+each chunk asks the shards of `lookups` for its distinct n-grams.  A shard holds all
+n-grams whose last two context bytes are the same, so it knows the counts, contexts and
+shorter forms of each from order 3 up, and answers with finished probabilities.  Orders 1
+and 2 have 65,536 entries at most and go to every task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.llm.keys import sent_if_few
+from loadwright.llm.lookups import REQUESTS, answer, answers_in_order, ask, distinct_keys, pack, shard_bits, text_chunks, unpack
 from loadwright.session import run_folder
 
 #: Bytes in the longest n-grams: more than most words with their space, so that the order of words counts.
 ORDER = 7
+KEY_BITS = 8 * ORDER
 #: Bytes of text in a chunk, beyond which a new one starts.
 CHUNK_BYTES = 32_000_000
-#: Texts are counted in runs of about this size, which bounds a task's memory.
-RUN_BYTES = 2_000_000
+#: Texts are counted and scored in runs of about this size, which bounds a task's memory.
+RUN_BYTES = 1_000_000
+#: The two bytes before an n-gram's last one lead its key, scrambled so that shards get like shares.
+SCRAMBLE = 0x9E37
+UNSCRAMBLE = pow(SCRAMBLE | 1, -1, 1 << 16)
+#: Logarithms of probabilities are sent as whole numbers of this many parts of a nat.
+PARTS = 1024
 #: The limit of a language is this quantile of its trusted documents' perplexities, times a margin.
 QUANTILE, MARGIN = 0.95, 1.3
 #: Extra surprise, in nats over the whole text, that no text is judged by: a few bytes prove little.
 FREE_NATS = 10
 #: The model learns from trusted documents except one in this many, whose perplexities set the limits.
 HELD_OUT_OF = 5
-CHUNKS = "chunk long, doc_ids array<long>, langs array<string>, trusted array<boolean>, sizes array<long>, packed binary, needed array<long>, learned array<long>, counts array<long>"
-
-
-def ngram_keys(text: bytes) -> np.ndarray:
-    """One key per byte of text: the byte and the ones before it, padded with line breaks at the start."""
-    codes = np.frombuffer(b"\n" * (ORDER - 1) + text, dtype=np.uint8).astype(np.int64)
-    keys = np.zeros(len(text), dtype=np.int64)
-    for i in range(ORDER):
-        keys = keys << 8 | codes[i : i + len(text)]
-    return keys
-
-
-def _distinct(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """Merge (keys, counts) into ascending distinct keys with their sums."""
-    if not parts:
-        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
-    keys, counts = (np.concatenate(x) for x in zip(*parts, strict=True))
-    found, place = np.unique(keys, return_inverse=True)
-    return found, np.bincount(place, weights=counts, minlength=len(found)).astype(np.int64)
+CHUNKS = "chunk long, doc_ids array<long>, langs array<string>, trusted array<boolean>, sizes array<long>, packed binary, keys binary, amounts binary, n_keys long"
+
+
+def ngram_keys(texts: list[bytes]) -> np.ndarray:
+    """One key per byte of each text: the bytes before it, the nearest first, and the byte; texts are padded with line breaks at the start."""
+    padding = b"\n" * (ORDER - 1)
+    codes = np.frombuffer(b"".join([part for text in texts for part in (padding, text)]), dtype=np.uint8).astype(np.int64)
+    n = len(codes) - ORDER + 1
+    if n <= 0:
+        return np.zeros(0, dtype=np.int64)
+    nearest = codes[ORDER - 2 : ORDER - 2 + n] << 8 | codes[ORDER - 3 : ORDER - 3 + n]
+    keys = nearest * (SCRAMBLE | 1) & 0xFFFF
+    for i in range(ORDER - 4, -1, -1):
+        keys = keys << 8 | codes[i : i + n]
+    keys = keys << 8 | codes[ORDER - 1 :]
+    sizes = np.array([len(text) for text in texts])
+    ends = np.cumsum(sizes + ORDER - 1) - ORDER + 1
+    inside = np.zeros(n + 1, dtype=np.int8)
+    np.add.at(inside, ends - sizes, 1)
+    np.add.at(inside, ends, -1)
+    return keys[np.cumsum(inside[:-1]) > 0]
+
+
+def shortened(keys: np.ndarray, order: int) -> np.ndarray:
+    """The n-grams of `order`, 3 at least, that end those of the longest order."""
+    return keys >> 8 * (ORDER - order + 1) << 8 | keys & 255
+
+
+def in_runs(texts: list[bytes]) -> Iterator[tuple[int, int]]:
+    """First and last place of runs of texts of bounded size."""
+    first = size = 0
+    for last, text in enumerate(texts, 1):
+        size += len(text)
+        if size >= RUN_BYTES or last == len(texts):
+            yield first, last
+            first, size = last, 0
 
 
 def pack_chunks(docs: DataFrame) -> DataFrame:
-    """Chunks of `docs` (doc_id, lang, text, trusted), with the n-grams to look up and those that trusted text teaches."""
+    """Chunks of `docs` (doc_id, lang, trusted, text), with their distinct n-grams and how often trusted text has each."""
 
-    def pack(batches: Iterator) -> Iterator:
+    def pack_chunk(batches: Iterator) -> Iterator:
         import pyarrow as pa
         import zstandard
-        from pyspark import TaskContext
-
-        number = TaskContext.get().partitionId() << 32
-        rows, texts, waiting, waiting_size, size, needed, learned = [], [], [[], []], 0, 0, [], []
-
-        def count() -> None:
-            nonlocal waiting, waiting_size, needed, learned
-            for trusted, found in enumerate(waiting):
-                if found:
-                    keys, counts = np.unique(np.concatenate([ngram_keys(text) for text in found]), return_counts=True)
-                    needed = [_distinct([*needed, (keys, counts)])]
-                    if trusted:
-                        learned = [_distinct([*learned, (keys, counts)])]
-            waiting, waiting_size = [[], []], 0
-
-        def chunk():
-            nonlocal number, rows, texts, size, needed, learned
-            count()
-            ids, langs, trusted = zip(*rows, strict=True)
-            keys, counts = _distinct(learned)
-            values = [number, ids, langs, trusted, [len(x) for x in texts], zstandard.compress(b"".join(texts), 9), _distinct(needed)[0], keys, counts]
-            kinds = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.string()), pa.list_(pa.bool_()), pa.list_(pa.int64()), pa.binary(), *[pa.list_(pa.int64())] * 3]
-            names = [field.split()[0] for field in CHUNKS.split(", ")]
-            number, rows, texts, size, needed, learned = number + 1, [], [], 0, [], []
-            return pa.RecordBatch.from_arrays([pa.array([value], kind) for value, kind in zip(values, kinds, strict=True)], names=names)
 
-        for batch in batches:
-            for doc_id, lang, text, trusted in zip(*(batch.column(i) for i in range(4)), strict=True):
-                raw = (text.as_py() or "").encode("utf-8", "replace")
-                rows.append((doc_id.as_py(), lang.as_py(), trusted.as_py()))
-                texts.append(raw)
-                waiting[bool(trusted.as_py())].append(raw)
-                waiting_size += len(raw)
-                size += len(raw)
-                if waiting_size >= RUN_BYTES:
-                    count()
-                if size >= CHUNK_BYTES:
-                    yield chunk()
-        if rows:
-            yield chunk()
+        kinds = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.string()), pa.list_(pa.bool_()), pa.list_(pa.int64()), *[pa.binary()] * 3, pa.int64()]
+        names = [field.split()[0] for field in CHUNKS.split(", ")]
+        for chunk, (doc_ids, langs, trusted, texts) in text_chunks(batches, CHUNK_BYTES):
+            keys, amounts = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+            for first, last in in_runs(texts):
+                own = np.repeat(np.array([bool(x) for x in trusted[first:last]], dtype=np.int64), [len(text) for text in texts[first:last]])
+                found, place = distinct_keys(ngram_keys(texts[first:last]))
+                counts = np.bincount(place, weights=own, minlength=len(found)).astype(np.int64)
+                keys, place = distinct_keys(np.concatenate([keys, found]))
+                amounts = np.bincount(place, weights=np.concatenate([amounts, counts]), minlength=len(keys)).astype(np.int64)
+            values = [chunk, doc_ids, langs, trusted, [len(text) for text in texts], zstandard.compress(b"".join(texts), 9), pack(np.diff(keys, prepend=0)), pack(amounts), len(keys)]
+            yield pa.RecordBatch.from_arrays([pa.array([value], kind) for value, kind in zip(values, kinds, strict=True)], names=names)
 
-    return docs.select("doc_id", "lang", "text", "trusted").mapInArrow(pack, CHUNKS)
+    return docs.select("doc_id", "lang", "trusted", F.col("text").cast("binary")).mapInArrow(pack_chunk, CHUNKS)
 
 
-def _suffix(key: str, order: int) -> Column:
-    return F.col(key).bitwiseAND((1 << 8 * order) - 1)
+def requests(chunks: DataFrame, bits: int, learned_only: bool = False) -> DataFrame:
+    """What each chunk asks: all its n-grams, or those of trusted text."""
+
+    def split(batches: Iterator) -> Iterator:
+        for batch in batches:
+            for chunk, keys, amounts in zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True):
+                keys, amounts = np.cumsum(unpack(keys)), unpack(amounts)
+                if learned_only:
+                    keys, amounts = keys[amounts > 0], amounts[amounts > 0]
+                if len(keys):
+                    yield ask(chunk, keys, amounts, bits, KEY_BITS)
+
+    return chunks.select("chunk", "keys", "amounts").mapInArrow(split, REQUESTS)
 
 
-def probabilities(needed: DataFrame, counts: DataFrame) -> DataFrame:
-    """Natural logarithms of the probabilities of `needed` (key), learned from `counts` (key, n): key, log_p.
+def by_order(keys: np.ndarray, totals: np.ndarray) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """For orders from 3: the n-grams seen in trusted text and their counts.
 
-    Orders below the highest count how many different bytes come before an n-gram.
-    Discounts for n-grams seen once, twice and more often follow from the counts of counts.
+    Below the longest order an n-gram counts once for each different byte before it.
     """
-    by_order = {ORDER: counts}
-    for order in range(ORDER - 1, 0, -1):
-        by_order[order] = by_order[order + 1].groupBy(_suffix("key", order).alias("key")).agg(F.count("*").alias("n"))
-    tallies = [x.agg(F.lit(order).alias("order"), *(F.count(F.when(F.col("n") == i, 1)).alias(f"n{i}") for i in (1, 2, 3, 4))) for order, x in by_order.items()]
-    discounts = {}
-    for row in reduce(DataFrame.unionAll, tallies).collect():
-        y = row.n1 / (row.n1 + 2 * row.n2) if row.n1 else 0.5
-        after = (row.n1, row.n2, row.n3, row.n4)
-        discounts[row.order] = [min(max(i + 1 - (i + 2) * y * after[i + 1] / after[i], 0.1), i + 0.9) if after[i] else 0.5 for i in range(3)]
-    known = None
-    for order in range(1, ORDER + 1):
-        one, two, more = discounts[order]
-        n = F.col("n")
-        discount = F.when(n == 1, one).when(n == 2, two).otherwise(more)
-        contexts = by_order[order].groupBy(F.shiftright("key", 8).alias("context")).agg(F.sum("n").alias("total"), F.sum(discount).alias("freed"))
-        wanted = needed.select(_suffix("key", order).alias("key")).distinct() if order < ORDER else needed
-        found = wanted.withColumn("context", F.shiftright("key", 8)).join(by_order[order], "key", "left").join(contexts, "context", "left")
-        if known is None:
-            found = found.withColumn("lower", F.lit(1 / 256))
-        else:
-            found = found.withColumn("shorter", _suffix("key", order - 1)).join(known.withColumnsRenamed({"key": "shorter", "p": "lower"}), "shorter")
-        seen = (F.coalesce(n - discount, F.lit(0.0)) + F.col("freed") * F.col("lower")) / F.col("total")
-        known = found.select("key", F.coalesce(seen, F.col("lower")).alias("p"))
-    return known.select("key", F.ln("p").cast("float").alias("log_p"))
+    grams = {ORDER: (keys[totals > 0], totals[totals > 0])}
+    for order in range(ORDER - 1, 2, -1):
+        longer = grams[order + 1][0]
+        found, place = distinct_keys(longer >> 16 << 8 | longer & 255)
+        grams[order] = found, np.bincount(place, minlength=len(found))
+    return grams
+
+
+def discounts(seen: dict[int, int]) -> np.ndarray:
+    """What to take off counts of 1, 2 and more, from how many n-grams have the counts 1 to 4."""
+    n = [seen.get(i, 0) for i in range(1, 5)]
+    y = n[0] / (n[0] + 2 * n[1]) if n[0] else 0.5
+    return np.array([0.0, *(min(max(i + 1 - (i + 2) * y * n[i + 1] / n[i], 0.1), i + 0.9) if n[i] else 0.5 for i in range(3))])
+
+
+class Model:
+    """Discounts of all orders, and the probabilities of each byte after each other byte."""
+
+    def __init__(self, requests: DataFrame):
+        def tally(table):
+            import pyarrow as pa
+
+            keys, place = distinct_keys(np.concatenate([np.cumsum(unpack(x)) for x in table["keys"].to_pylist()]))
+            totals = np.bincount(place, weights=np.concatenate([unpack(x) for x in table["amounts"].to_pylist()])).astype(np.int64)
+            rows = []
+            for order, (grams, counts) in by_order(keys, totals).items():
+                seen = np.bincount(counts[counts < 5], minlength=5)
+                rows += [(order, i, int(seen[i])) for i in range(1, 5)]
+            pairs = ((grams >> 8) * UNSCRAMBLE & 0xFFFF) >> 8 << 8 | grams & 255  # of the last order, 3
+            rows += [(2, int(pair), int(n)) for pair, n in zip(*np.unique(pairs, return_counts=True), strict=True)]
+            return pa.table([pa.array(x, pa.int64()) for x in zip(*rows, strict=True)], names=["gram_order", "gram", "n"])
+
+        rows = requests.groupBy("shard").applyInArrow(tally, "gram_order long, gram long, n long").groupBy("gram_order", "gram").agg(F.sum("n").alias("n")).collect()
+        self.discounts = {order: discounts({row.gram: row.n for row in rows if row.gram_order == order}) for order in range(3, ORDER + 1)}
+        pairs = np.zeros((256, 256), dtype=np.int64)
+        for row in rows:
+            if row.gram_order == 2:
+                pairs[row.gram >> 8, row.gram & 255] = row.n
+        self.empty = not pairs.any()
+        p = np.full(256, 1 / 256)
+        for counts in ((pairs > 0).sum(axis=0)[None], pairs):
+            off = discounts(dict(enumerate(np.bincount(np.minimum(counts, 5).ravel(), minlength=6).tolist())))[np.minimum(counts, 3)]
+            total = counts.sum(axis=1, keepdims=True)
+            p = np.where(total > 0, (counts - off + off.sum(axis=1, keepdims=True) * p) / np.maximum(total, 1), p)
+        self.pairs = p
+
+    def surprise(self, keys: np.ndarray, totals: np.ndarray) -> np.ndarray:
+        """Negative logarithms of the probabilities of a shard's n-grams, in parts of a nat."""
+        nearest = (keys >> KEY_BITS - 16) * UNSCRAMBLE & 0xFFFF
+        p = self.pairs[nearest >> 8, keys & 255]
+        for order, (grams, counts) in sorted(by_order(keys, totals).items()):
+            if len(grams):
+                off = self.discounts[order][np.minimum(counts, 3)]
+                starts = np.flatnonzero(np.append(True, np.diff(grams >> 8) != 0))
+                contexts, total, freed = (grams >> 8)[starts], np.add.reduceat(counts, starts), np.add.reduceat(off, starts)
+                wanted = shortened(keys, order)
+                gram, context = (np.minimum(np.searchsorted(x, y), len(x) - 1) for x, y in ((grams, wanted), (contexts, wanted >> 8)))
+                own = np.where(grams[gram] == wanted, counts[gram] - off[gram], 0)
+                p = np.where(contexts[context] == wanted >> 8, (own + freed[context] * p) / total[context], p)
+        return np.rint(-np.log(p) * PARTS).astype(np.int64)
 
 
 def document_perplexity(docs: DataFrame, trusted: DataFrame) -> DataFrame:
@@ -150,36 +193,33 @@ def document_perplexity(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     keys = trusted.select("doc_id").where("doc_id IS NOT NULL").distinct().withColumn("trusted", F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT_OF)) != 0)
     marked = docs.select("doc_id", F.col("lang").cast("string"), F.col("text").cast("string")).join(sent_if_few(keys), "doc_id", "left")
     folder = run_folder(spark, "perplexity")
-    pack_chunks(marked).write.option("compression", "zstd").parquet(f"{folder}/chunks")
+    pack_chunks(marked).write.parquet(f"{folder}/chunks")
     chunks = spark.read.schema(CHUNKS).parquet(f"{folder}/chunks")
-    lessons = chunks.select(F.explode(F.arrays_zip("learned", "counts")).alias("x")).groupBy(F.col("x.learned").alias("key")).agg(F.sum("x.counts").alias("n"))
-    lessons.write.parquet(f"{folder}/counts")
-    counts = spark.read.schema("key long, n long").parquet(f"{folder}/counts")
-    requests = chunks.select("chunk", F.explode("needed").alias("key"))
-    known = probabilities(requests.select("key").distinct(), counts)
-    answers = requests.join(known, "key").groupBy("chunk").agg(F.collect_list(F.struct("key", "log_p")).alias("answers"))
-    answers = answers.select("chunk", F.col("answers.key").alias("keys"), F.col("answers.log_p").alias("log_ps"))
-
-    def score(batches: Iterator) -> Iterator:
+    bits = shard_bits(chunks.agg(F.coalesce(F.sum("n_keys"), F.lit(0))).first()[0])
+    model = Model(requests(chunks, bits, learned_only=True))
+    answers = answer(requests(chunks, bits), resolve=model.surprise)
+    no_model = model.empty
+
+    def score(table, answers):
         import pyarrow as pa
         import zstandard
 
-        for batch in batches:
-            for i in range(len(batch)):
-                row = {name: batch.column(name)[i] for name in batch.schema.names}
-                keys, log_ps = row["keys"].values.to_numpy(), row["log_ps"].values.to_numpy()
-                order = np.argsort(keys)
-                keys, log_ps = keys[order], log_ps[order]
-                text, at, found = memoryview(zstandard.decompress(row["packed"].as_py())), 0, []
-                for size in row["sizes"].as_py():
-                    total = log_ps[np.searchsorted(keys, ngram_keys(bytes(text[at : at + size])))].sum(dtype=float) if size else 0.0
-                    found.append(float(np.exp(-total / size)) if size else None)
-                    at += size
-                yield pa.RecordBatch.from_arrays([row["doc_ids"].values, row["langs"].values, row["trusted"].values, row["sizes"].values, pa.array(found, pa.float64())], names=["doc_id", "lang", "trusted", "n_bytes", "perplexity"])
-
-    packed = chunks.select("chunk", "doc_ids", "langs", "trusted", "sizes", "packed").join(answers, "chunk", "left")  # chunks of empty texts ask for nothing
-    answered = packed.withColumns({"keys": F.coalesce("keys", F.array().cast("array<long>")), "log_ps": F.coalesce("log_ps", F.array().cast("array<float>"))})
-    return answered.mapInArrow(score, "doc_id long, lang string, trusted boolean, n_bytes long, perplexity double")
+        row = table.to_pylist()[0]
+        text, ends = zstandard.decompress(row["packed"]), np.cumsum(row["sizes"]).tolist()
+        texts = [text[end - size : end] for end, size in zip(ends, row["sizes"], strict=True)]
+        keys, surprise, found = np.cumsum(unpack(row["keys"])), answers_in_order(answers), []
+        for first, last in in_runs(texts):
+            own, place = distinct_keys(ngram_keys(texts[first:last]))
+            before = np.append(0, np.cumsum(surprise[np.searchsorted(keys, own)][place]))
+            stops = np.cumsum(row["sizes"][first:last])
+            found += (before[stops] - before[stops - row["sizes"][first:last]]).tolist()
+        perplexity = [float(np.exp(total / PARTS / size)) if size and not no_model else None for total, size in zip(found, row["sizes"], strict=True)]
+        kinds = pa.int64(), pa.string(), pa.bool_(), pa.int64(), pa.float64()
+        columns = row["doc_ids"], row["langs"], row["trusted"], row["sizes"], perplexity
+        return pa.table([pa.array(x, kind) for x, kind in zip(columns, kinds, strict=True)], names=["doc_id", "lang", "trusted", "n_bytes", "perplexity"])
+
+    packed = chunks.select("chunk", "doc_ids", "langs", "trusted", "sizes", "packed", "keys")
+    return packed.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(score, "doc_id long, lang string, trusted boolean, n_bytes long, perplexity double")
 
 
 def judge_by_perplexity(docs: DataFrame, trusted: DataFrame, quantile: float = QUANTILE, margin: float = MARGIN) -> DataFrame:
