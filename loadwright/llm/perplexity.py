@@ -23,9 +23,9 @@ from loadwright.session import run_folder
 ORDER = 7
 KEY_BITS = 8 * ORDER
 #: Bytes of text in a chunk, beyond which a new one starts.
-CHUNK_BYTES = 32_000_000
+CHUNK_BYTES = 12_000_000
 #: Texts are counted and scored in runs of about this size, which bounds a task's memory.
-RUN_BYTES = 1_000_000
+RUN_BYTES = 500_000
 #: The two bytes before an n-gram's last one lead its key, scrambled so that shards get like shares.
 SCRAMBLE = 0x9E37
 UNSCRAMBLE = pow(SCRAMBLE | 1, -1, 1 << 16)
