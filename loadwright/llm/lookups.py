@@ -10,6 +10,7 @@ that is frequent in the corpus still comes at most once from each chunk.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -65,10 +66,18 @@ def distinct_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ordered[first], inverse
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system; C libraries otherwise keep the most that a past task needed."""
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def text_chunks(batches: Iterator, size: int = CHUNK_BYTES) -> Iterator[tuple[int, list[list]]]:
     """Number and columns of each chunk of a task's rows; the last column is the text, as bytes, where null counts as empty."""
     from pyspark import TaskContext
 
+    give_back_memory()
     number, columns, waiting = TaskContext.get().partitionId() << 32, None, 0
     parts = (batch.slice(first, ROWS_AT_ONCE) for batch in batches for first in range(0, len(batch), ROWS_AT_ONCE))
     for part in parts:
@@ -80,6 +89,7 @@ def text_chunks(batches: Iterator, size: int = CHUNK_BYTES) -> Iterator[tuple[in
             if waiting >= size:
                 yield number, columns
                 number, columns, waiting = number + 1, None, 0
+                give_back_memory()
     if columns:
         yield number, columns
 
@@ -113,6 +123,7 @@ def answer(requests: DataFrame, resolve: Callable[[np.ndarray, np.ndarray], np.n
     def add_up(table):
         import pyarrow as pa
 
+        give_back_memory()
         keys = [np.cumsum(unpack(x)) for x in table["keys"].to_pylist()]
         amounts = np.concatenate([unpack(x) for x in table["amounts"].to_pylist()])
         ends = np.cumsum([len(x) for x in keys])
@@ -133,5 +144,6 @@ def answer(requests: DataFrame, resolve: Callable[[np.ndarray, np.ndarray], np.n
 
 def answers_in_order(table) -> np.ndarray:
     """All answers to one chunk, in the order of its keys."""
+    give_back_memory()
     found = sorted(zip(table["shard"].to_pylist(), table["totals"].to_pylist(), strict=True))
     return np.concatenate([unpack(x) for _, x in found]) if found else np.zeros(0, dtype=np.int64)

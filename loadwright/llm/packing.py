@@ -18,6 +18,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadwright.llm.lookups import give_back_memory
 from loadwright.llm.tokens import load_tokenizer, vocabulary
 
 WINDOW = 1024
@@ -124,6 +125,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = WINDOW, end_id
         import pyarrow as pa
         from pyspark import TaskContext
 
+        give_back_memory()
         encode, ends = load_tokenizer(tokenizer).encode, sentence_ends(tokenizer)
         tail = np.array([end_id], dtype="<u4").tobytes()
         next_sequence = TaskContext.get().partitionId() << 33

@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from loadwright.llm.lookups import ANSWERS, KEY_BITS, REQUESTS, answer, answers_in_order, ask, distinct_keys, pack, shard_bits, text_chunks, unpack
 from loadwright.session import run_folder
 
-#: Where a new word starts: at a space after anything but white space.
-WORD_START = re.compile(r"(?<=\S)(?= )")
+#: Where a new word starts: at a space after anything but white space.  Spaces at the end belong to the last word.
+WORD_START = re.compile(r"(?<=\S)(?= +[^ ])")
 #: Words that can follow one another in one call of a tokenizer.
 PLAIN_WORD = re.compile(r" \S(?:.*\S)?", re.DOTALL)
 #: Words in such a call: the libraries need far more memory than the ids that they return.
