@@ -16,6 +16,8 @@ from collections.abc import Callable, Iterator
 import numpy as np
 from pyspark.sql import DataFrame
 
+from loadwright.llm.tokens import load_tokenizer
+
 #: Hashes are cut to whole numbers below 2 to this power.
 KEY_BITS = 52
 #: Keys that a shard's task holds at a time, on average.
@@ -77,6 +79,7 @@ def text_chunks(batches: Iterator, size: int = CHUNK_BYTES) -> Iterator[tuple[in
     """Number and columns of each chunk of a task's rows; the last column is the text, as bytes, where null counts as empty."""
     from pyspark import TaskContext
 
+    load_tokenizer.cache_clear()  # an earlier step's tokenizer and words would take the room of a chunk
     give_back_memory()
     number, columns, waiting = TaskContext.get().partitionId() << 32, None, 0
     parts = (batch.slice(first, ROWS_AT_ONCE) for batch in batches for first in range(0, len(batch), ROWS_AT_ONCE))
