@@ -24,6 +24,7 @@ from loadwright.sinks.catalog import (
     table_overwrite,
 )
 from loadwright.sinks.jdbc import jdbc_overwrite
+from loadwright.sinks.key_index import refresh_key_index, rows_with_new_keys
 from loadwright.sinks.parts import merge_in_parts, part_layout, read_parts
 from loadwright.sources.jdbc import JdbcConn, jdbc_table_scan
 from loadwright.session import checkpoint_root
@@ -61,6 +62,23 @@ def incremental_load_by_key(source: DataFrame, table: str, keys: Sequence[str])
     return spark.table(table)
 
 
+def incremental_load_by_indexed_key(source: DataFrame, table: str, key: str) -> DataFrame:
+    """:func:`incremental_load_by_key` for one whole-number key, without a scan of the table's keys.
+
+    New keys are found in a stored bitmap index, which then takes in the appended files.
+    The first load builds the index.  Choose this for large tables whose keys lie close together.
+    """
+    spark = source.sparkSession
+    finish_interrupted_write(spark, table)
+    if not spark.catalog.tableExists(table):
+        table_append_by_name(source, table)
+    else:
+        new_rows = rows_with_new_keys(source, refresh_key_index(spark, table, key), key)
+        table_append_by_name(new_rows.select(*spark.table(table).columns), table)
+    refresh_key_index(spark, table, key)
+    return spark.table(table)
+
+
 def incremental_load_by_mark(source: DataFrame, table: str, col: str) -> DataFrame:
     """Append the source rows whose ``col`` is above the table's largest ``col``.
 

@@ -112,7 +112,8 @@ def table_append_by_name(df: DataFrame, table: str) -> None:
     _append(df.select(*[F.col(f"`{c}`") for c in target.columns]), table)
 
 
-def _location(spark: SparkSession, table: str) -> str:
+def table_location(spark: SparkSession, table: str) -> str:
+    """The folder that holds a table's data files."""
     return spark.sql(f"DESCRIBE EXTENDED {table}").where("col_name = 'Location'").first()["data_type"]
 
 
@@ -142,8 +143,8 @@ def _append(df: DataFrame, table: str) -> None:
 
 def _move_rows(spark: SparkSession, source: str, table: str) -> int:
     """Move the data files of one table to another; returns how many were left to move."""
-    target = _location(spark, table)
-    files = matching(spark, f"{_location(spark, source)}/part-*")
+    target = table_location(spark, table)
+    files = matching(spark, f"{table_location(spark, source)}/part-*")
     for path in files:
         place = f"{target}/{path.rsplit('/', 1)[1]}"
         if not exists(spark, place):  # else another run has just moved it

@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from loadwright.operators.dedup import dedup_keep_first
 from loadwright.operators.joins import anti_join_new_rows
 from loadwright.sinks.catalog import finish_interrupted_write, table_append_by_name
+from loadwright.sinks.key_index import refresh_key_index, rows_with_new_keys
 
 
 def known_keys(target: DataFrame, batch_keys: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -40,12 +41,17 @@ def first_row_per_key_appender(
     order_by: Sequence[Column | str],
     prepare: Callable[[DataFrame], DataFrame] | None = None,
     output_columns: Sequence[str] | None = None,
+    indexed: bool = False,
 ) -> Callable[[DataFrame, int], None]:
     """The ``foreachBatch`` function: append each unseen key's first row to ``table``.
 
     ``prepare`` turns a raw micro-batch into rows (parsing, say) before the
     keys are compared; ``output_columns`` names the columns that are stored.
+    ``indexed`` looks a single whole-number key up in the table's stored index
+    instead of reading all of the table's keys for every batch.
     """
+    if indexed and len(keys) != 1:
+        raise ValueError(f"an index holds one key column, not {list(keys)}")
 
     def append_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -60,9 +66,12 @@ def first_row_per_key_appender(
         first = first.persist()
         try:
             target = spark.table(table)
-            seen = known_keys(target, first.select(*keys).distinct(), keys)
-            new = anti_join_new_rows(first, seen, keys, null_safe=True).select(*target.columns)
-            table_append_by_name(new, table)
+            if indexed:
+                new = rows_with_new_keys(first, refresh_key_index(spark, table, keys[0]), keys[0])
+            else:
+                seen = known_keys(target, first.select(*keys).distinct(), keys)
+                new = anti_join_new_rows(first, seen, keys, null_safe=True)
+            table_append_by_name(new.select(*target.columns), table)
         finally:
             first.unpersist()
 
@@ -79,6 +88,7 @@ def start_new_key_appender(
     output_columns: Sequence[str] | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
+    indexed: bool = False,
 ) -> StreamingQuery:
     """Start the appender over a streaming ``source``.
 
@@ -88,7 +98,7 @@ def start_new_key_appender(
     """
     writer = (
         source.writeStream.foreachBatch(
-            first_row_per_key_appender(table, keys, order_by, prepare, output_columns)
+            first_row_per_key_appender(table, keys, order_by, prepare, output_columns, indexed)
         )
         .option("checkpointLocation", checkpoint_location)
     )
