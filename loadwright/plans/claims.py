@@ -31,9 +31,10 @@ from loadwright.operators.profiling import (
 )
 from loadwright.operators.projection import cast_column, filter_keys, project_columns
 from loadwright.operators.reconcile import reconcile_by_key
-from loadwright.operators.split import keyed_split
+from loadwright.operators.split import keyed_split, stratified_split
 from loadwright.plans.common import CLAIMS_SOURCE, CLAIMS_WAREHOUSE, PEOPLE_SOURCE, read, run_database
 from loadwright.plans.loads import full_load, split_and_publish
+from loadwright.plans.profiles import add_to_profile
 from loadwright.sources.jdbc import JdbcConn, embedded_derby
 
 MONEY_COLUMNS = ("income", "home_value", "bluebook", "old_claim", "claim_amount")
@@ -254,3 +255,24 @@ def monthly_loss_report(spark: SparkSession, folder: str) -> DataFrame:
     level = F.when(F.col("summed") == 0, "state").when(F.col("summed") == 1, "month").otherwise("all")
     rate = F.col("n_claims") / F.col("n_records")
     return report.select(level.alias("level"), "month", "state", "n_records", "n_claims", rate.alias("claim_rate"), "paid")
+
+
+def stratified_claim_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Claim ids split 60/40 into train and test, with exactly that share of the ids with and without a claim."""
+    first = dedup_keep_first(_claims(spark, folder).select("id", "claim_flag", "file_seq"), ["id"], ["file_seq"])
+    return stratified_split(first.select("id", "claim_flag"), "id", "claim_flag")
+
+
+def claims_profile_per_load(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
+    """The column profile of the claims table after each monthly load.
+
+    Months before the latest are profiled in one pass, as when a profile is first set up; the
+    latest month then adds its own rows to the stored profile.
+    """
+    table = f"{run_database(spark, database)}.claims_profile"
+    claims = _claims(spark, folder)
+    month = F.trunc("received_at", "month")
+    latest = claims.agg(F.max(month)).first()[0]
+    add_to_profile(claims.where(month < F.lit(latest)), table, month)
+    profile = add_to_profile(claims.where(month == F.lit(latest)), table, month)
+    return profile.select(F.col("load").alias("month"), "column_name", "n_rows", "non_null", "approx_distinct")
