@@ -21,16 +21,24 @@ from pyspark.sql import functions as F
 
 from loadwright.llm.labelled_pages import PAGES
 
-MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|head|select|textarea|button)\b[^>]*+>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*+)((?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+)>|<[!?/][^>]*+(?:>|\Z)|<[a-z][^>]*\Z",
-    re.IGNORECASE | re.DOTALL,
+#: What is never text, to its end tag or else to the end of the page.
+RAW = r"<(script|style|template|textarea|title)\b[^>]*+>.*?(?:</\1\s*>|\Z)"
+#: The same for elements that hold other ones, if an end tag comes before the next of their kind ...
+HIDDEN = r"<(noscript|svg)\b[^>]*+>(?:(?!</?\2\b).)*+</\2\s*>"
+#: ... and, for controls, before the text around them goes on.  Without such an end the start tag alone is skipped.
+CONTROL = (
+    r"<(button|select)\b[^>]*+>(?:(?!</?\3\b|<(?:p|h[1-6]|article|main|section)\b"
+    r"|</(?:nav|ul|ol|li|p|section|article|aside|header|footer|main|form|table|body)\b).)*+</\3\s*>"
 )
+TAG = r"<(?P<ends>/?)(?P<tag>[a-z][a-z0-9:-]*+)(?P<names>(?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+)>"
+MARKUP = re.compile(rf"<!--.*?(?:-->|\Z)|{RAW}|{HIDDEN}|{CONTROL}|{TAG}|<[!?/][^>]*+(?:>|\Z)|<[a-z][^>]*\Z", re.IGNORECASE | re.DOTALL)
 NAMES = re.compile(r"(class|id|role|keep)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 NAME_WORD = re.compile(r"[a-z]{2,}")
 #: Elements inside a line of text; all others start and end a block.
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr input".split())
 EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements without text of their own, whose end may be missing.
+UNSEEN = {"head", "noscript", "svg", "button", "select"}
 #: An element that the start of another one closes, where it is still open.
 CLOSED_BY_SIBLING = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 INSIDE_PARAGRAPH = INLINE | {"area", "embed", "map", "object", "param", "source", "track"}
@@ -64,9 +72,11 @@ class PageTree:
                 if in_link:
                     self.linked[stack[-1]] += len(piece)
             done = match.end()
-            if match[3] is None:
+            if match["tag"] is None:
+                continue
+            tag, ends = match["tag"].lower(), bool(match["ends"])
+            if tag in UNSEEN:
                 continue
-            tag, ends = match[3].lower(), bool(match[2])
             if tag in INLINE:
                 if tag == "a":
                     in_link = not ends
@@ -85,7 +95,7 @@ class PageTree:
                 stack.pop()
             while self.tags[stack[-1]] in CLOSED_BY_SIBLING.get(tag, ()):
                 stack.pop()
-            names = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in NAMES.finditer(match[4])} if match[4] else {}
+            names = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in NAMES.finditer(match["names"])} if match["names"] else {}
             self.parents.append(stack[-1])
             self.marks.append(names.pop("keep", None) or self.marks[stack[-1]])
             self.tags.append(tag)

@@ -24,8 +24,11 @@ def labelled_features(docs: DataFrame, labels: DataFrame, features: Callable[[st
     """
     labels = labels.where("doc_id IS NOT NULL AND label IS NOT NULL").groupBy("doc_id").agg(F.min(F.col("label").cast("string")).alias("label"))
     share = max_rows // max(1, labels.select("label").distinct().count())
-    order = Window.partitionBy("label", F.pmod(F.xxhash64("doc_id"), F.lit(PARTS))).orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = labels.withColumn("place", F.row_number().over(order)).where(F.col("place") <= share // PARTS).select("doc_id", "label")
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(PARTS))
+    order = Window.partitionBy("label", part).orderBy(F.xxhash64("doc_id"), "doc_id")
+    # With very many classes a part gives one row, and only some parts give any.
+    in_parts = labels.where(part < max(1, share))
+    chosen = in_parts.withColumn("place", F.row_number().over(order)).where(F.col("place") <= max(1, share // PARTS)).select("doc_id", "label")
 
     def rows(batches: Iterator) -> Iterator:
         import pyarrow as pa
