@@ -11,7 +11,7 @@ All of it is column expressions; a document's words are never shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +38,24 @@ def _rank(term: Column, weight: Column, sample: int) -> Column:
     return F.ln(scale) - step * (F.floor(weight / step + offset) - offset + 1)
 
 
+def _words(texts: DataFrame, keys: Sequence[str], text: str) -> DataFrame:
+    """A row per word with its hash as `__term`; texts without words have one with a null."""
+    plain = F.coalesce(F.col(text).cast("string"), F.lit(""))
+    spaced = F.replace(F.replace(plain, F.lit("\n"), F.lit(" ")), F.lit("\t"), F.lit(" "))
+    words = texts.select(*keys, F.explode(F.split(spaced, " ")).alias("__word"))
+    return words.select(*keys, F.when(F.col("__word") != "", F.xxhash64("__word")).alias("__term"))
+
+
+def _lowest_ranks(weights: DataFrame, keys: Sequence[str], samples: int) -> DataFrame:
+    """Per `keys` the lowest rank of any word in every sample, in columns `__0`, `__1` and so on."""
+    ranks = [F.when(F.col("__term").isNotNull(), _rank(F.col("__term"), F.col("__weight"), i)) for i in range(samples)]
+    return weights.groupBy(*keys).agg(*(F.min(rank).alias(f"__{i}") for i, rank in enumerate(ranks)))
+
+
+def _fingerprint(lowest: Sequence[Column]) -> Column:
+    return F.concat(*(F.lpad(F.lower(F.hex(F.xxhash64(rank).bitwiseAND((1 << 4 * DIGITS) - 1))), DIGITS, "0") for rank in lowest))
+
+
 def fingerprint_texts(texts: DataFrame, keys: Sequence[str], text: str = "text", samples: int = SAMPLES) -> DataFrame:
     """One row per distinct `keys` of `texts`, with the fingerprint of its whole text.
 
@@ -46,15 +64,31 @@ def fingerprint_texts(texts: DataFrame, keys: Sequence[str], text: str = "text",
     is already partitioned by some of the keys, no row moves; otherwise partition it so
     first, or its words are shuffled instead of its texts.
     """
-    plain = F.coalesce(F.col(text).cast("string"), F.lit(""))
-    spaced = F.replace(F.replace(plain, F.lit("\n"), F.lit(" ")), F.lit("\t"), F.lit(" "))
-    words = texts.select(*keys, F.explode(F.split(spaced, " ")).alias("__word"))
-    term = F.when(F.col("__word") != "", F.xxhash64("__word"))
-    weights = words.groupBy(*keys, term.alias("__term")).agg(F.ln(F.count("*")).alias("__weight"))
-    ranks = [F.when(F.col("__term").isNotNull(), _rank(F.col("__term"), F.col("__weight"), i)) for i in range(samples)]
-    lowest = weights.groupBy(*keys).agg(*(F.min(rank).alias(f"__{i}") for i, rank in enumerate(ranks)))
-    parts = [F.lpad(F.lower(F.hex(F.xxhash64(f"__{i}").bitwiseAND((1 << 4 * DIGITS) - 1))), DIGITS, "0") for i in range(samples)]
-    return lowest.select(*keys, F.concat(*parts).alias("fingerprint"))
+    weights = _words(texts, keys, text).groupBy(*keys, "__term").agg(F.ln(F.count("*")).alias("__weight"))
+    prints = _fingerprint([F.col(f"__{i}") for i in range(samples)])
+    return _lowest_ranks(weights, keys, samples).select(*keys, prints.alias("fingerprint"))
+
+
+def fingerprint_versions(texts: DataFrame, keys: Sequence[str], versions: Mapping[str, str], samples: int = SAMPLES) -> DataFrame:
+    """Fingerprints of several versions of each text, equal to those of :func:`fingerprint_texts`.
+
+    `versions` names the text column behind each new fingerprint column.  A word that occurs equally
+    often in several versions is ranked once for all of them, so slightly edited texts cost little
+    more than one text.  Keys, nulls and partitioning are as there.
+    """
+    each = F.posexplode(F.array(*(F.col(text).cast("string") for text in versions.values()))).alias("__version", "__text")
+    words = _words(texts.select(*keys, each), [*keys, "__version"], "__text")
+    counts = words.groupBy(*keys, "__version", "__term").agg(F.count("*").alias("__count"))
+    holders = F.sum(F.pow(F.lit(2), F.col("__version"))).cast("int").alias("__holders")  # a bit for each version
+    shared = counts.groupBy(*keys, "__term", "__count").agg(holders).withColumn("__weight", F.ln("__count"))
+    lowest = _lowest_ranks(shared, [*keys, "__holders"], samples)
+    aggregates = [
+        F.min(F.when(F.getbit("__holders", F.lit(place)) == 1, F.col(f"__{i}"))).alias(f"__{place}_{i}")
+        for place in range(len(versions))
+        for i in range(samples)
+    ]
+    prints = [_fingerprint([F.col(f"__{place}_{i}") for i in range(samples)]).alias(name) for place, name in enumerate(versions)]
+    return lowest.groupBy(*keys).agg(*aggregates).select(*keys, *prints)
 
 
 def likeness(one: Column, other: Column, samples: int = SAMPLES) -> Column:
