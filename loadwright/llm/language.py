@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.llm.linear import bucket_counts, fit_linear, ngram_hashes, probability, unit_row
-from loadwright.llm.lookups import give_back_memory
+from loadwright.llm.lookups import drop_tokenizers
 from loadwright.llm.samples import MAX_TRAINING_ROWS, labelled_features
 
 UNKNOWN = "und"
@@ -99,7 +99,7 @@ def predict_language(docs: DataFrame, model: LanguageModel | None, text: str | C
     def predict(texts):
         import pandas as pd
 
-        give_back_memory()
+        drop_tokenizers()
         found = [model.predict(x) if model else (UNKNOWN, 0.0) for x in texts]
         return pd.DataFrame(found, columns=["lang_pred", "score"])
 

@@ -75,12 +75,17 @@ def give_back_memory() -> None:
         trim(0)
 
 
+def drop_tokenizers() -> None:
+    """Free what an earlier step's tokenizers and their words take up in this worker, for a step that needs none."""
+    load_tokenizer.cache_clear()
+    give_back_memory()
+
+
 def text_chunks(batches: Iterator, size: int = CHUNK_BYTES) -> Iterator[tuple[int, list[list]]]:
     """Number and columns of each chunk of a task's rows; the last column is the text, as bytes, where null counts as empty."""
     from pyspark import TaskContext
 
-    load_tokenizer.cache_clear()  # an earlier step's tokenizer and words would take the room of a chunk
-    give_back_memory()
+    drop_tokenizers()
     number, columns, waiting = TaskContext.get().partitionId() << 32, None, 0
     parts = (batch.slice(first, ROWS_AT_ONCE) for batch in batches for first in range(0, len(batch), ROWS_AT_ONCE))
     for part in parts:
