@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadwright.functions.csvtext import csv_field_value, csv_fields
-from loadwright.session import checkpoint_root
+from loadwright.session import checkpoint_root, share_package
 
 PIECES = "file string, block long, place int, header boolean, record string"
 #: Places of a piece: the end of a record that began in an earlier block, a whole record, the start of one.
@@ -117,11 +117,13 @@ def scan_multiline_csv(spark: SparkSession, path: str, schema: StructType) -> Da
     are null.  Blank lines outside quotes are skipped, and an unclosed quote makes the rest
     of its file one record.  The files are read once before this returns, and twice by its result.
     """
+    share_package(spark)
     lines = _lines(spark, path)
     blocks = _blocks(lines)
     names = F.transform(csv_fields("first"), lambda raw: csv_field_value(raw, []))
     places = F.array(*(F.nullif(F.array_position(names, F.lit(field.name)), F.lit(0)).cast("int") for field in schema))
-    headers = blocks.where("block = 0").select("file", places.alias("places"))
+    # One short row per file.  A shuffle by file would hand all rows of a file to one task.
+    headers = F.broadcast(blocks.where("block = 0").select("file", places.alias("places")))
     values = F.transform(csv_fields("record"), lambda raw: csv_field_value(raw, [""]))
     rows = _records(lines, blocks).where(~F.col("header") & (F.col("record") != "")).select("file", values.alias("values"))
     found = [F.try_element_at("values", F.col("places")[i]) for i in range(len(schema))]
