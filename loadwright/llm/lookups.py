@@ -57,19 +57,29 @@ def distinct_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return keys, np.zeros(0, dtype=np.int64)
     index_bits = len(keys).bit_length()
     dropped = max(0, int(keys.max()).bit_length() + index_bits - 63)
-    order = np.sort((keys >> dropped) << index_bits | np.arange(len(keys))) & ((1 << index_bits) - 1)
+    order = keys >> dropped  # changed in place from here on: a chunk has millions of keys
+    order <<= index_bits
+    order |= np.arange(len(keys))
+    order.sort()
+    order &= (1 << index_bits) - 1
     ordered = keys[order]
     if np.any(ordered[1:] < ordered[:-1]):  # keys that differ in the dropped bits only
         again = np.argsort(ordered, kind="stable")
         order, ordered = order[again], ordered[again]
     first = np.append(True, ordered[1:] != ordered[:-1])
+    found = ordered[first]
+    place = np.cumsum(first, out=ordered)
+    place -= 1
     inverse = np.empty(len(keys), dtype=np.int64)
-    inverse[order] = np.cumsum(first) - 1
-    return ordered[first], inverse
+    inverse[order] = place
+    return found, inverse
 
 
 def give_back_memory() -> None:
-    """Return freed memory to the system; C libraries otherwise keep the most that a past task needed."""
+    """Return freed memory to the system; Arrow and C libraries otherwise keep the most that a past task needed."""
+    import pyarrow as pa
+
+    pa.default_memory_pool().release_unused()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
     if trim:
         trim(0)

@@ -8,6 +8,8 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadwright.llm.lookups import drop_tokenizers
+
 #: Most labelled rows that a classifier is fitted on, shared equally by the classes.
 MAX_TRAINING_ROWS = 6000
 #: A class is sampled in this many parts by a hash of the key, so that no task orders all its rows.
@@ -33,6 +35,7 @@ def labelled_features(docs: DataFrame, labels: DataFrame, features: Callable[[st
     def rows(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
+        drop_tokenizers()
         for batch in batches:
             found = [features(text).astype(np.float16).tobytes() for text in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], names=["label", "row"])

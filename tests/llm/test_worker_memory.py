@@ -1,10 +1,14 @@
 import os
 import time
+import tracemalloc
 from pathlib import Path
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from loadwright.llm.language import predict_language
+from loadwright.llm.lookups import distinct_keys
+from loadwright.llm.samples import labelled_features
 from loadwright.llm.tokens import load_tokenizer, tokenizer_file
 
 
@@ -27,3 +31,28 @@ def test_predicting_languages_frees_tokenizers_of_earlier_steps(spark, scratch):
     predict_language(spark.range(1).coalesce(1).select(F.lit("text").alias("text")), None, tokenized("text")).collect()
     workers = {row.pid: row.n for row in spark.range(0, 16, 1, 16).mapInArrow(held, "pid long, n long").collect()}
     assert [workers[int(path.name)] for path in Path(scratch).iterdir()] == [0]
+
+
+def test_learning_languages_frees_tokenizers_of_earlier_steps(spark):
+    file = tokenizer_file("byte_bpe_50k.json")
+
+    def load(batches):
+        for batch in batches:
+            load_tokenizer(file)
+            time.sleep(0.3)  # so that every idle worker gets a task
+            yield batch
+
+    spark.range(0, 16, 1, 16).mapInArrow(load, "id long").collect()
+    docs = spark.range(1).select(F.col("id").alias("doc_id"), F.lit("text").alias("text"), F.lit("en").alias("label"))
+    held, _ = labelled_features(docs, docs, lambda text: np.array([load_tokenizer.cache_info().currsize]))
+    assert held.tolist() == [[0]]
+
+
+def test_finding_distinct_keys_takes_few_copies_of_them():
+    keys = np.arange(200_000, dtype=np.int64) * 7919 % 150_000 << 30
+    tracemalloc.start()
+    try:
+        distinct_keys(keys)
+        assert tracemalloc.get_traced_memory()[1] < 4.6 * keys.nbytes
+    finally:
+        tracemalloc.stop()
