@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import ctypes
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -22,6 +23,8 @@ from loadwright.llm.tokens import load_tokenizer
 KEY_BITS = 52
 #: Keys that a shard's task holds at a time, on average.
 SHARD_KEYS = 4_000_000
+#: Keys of a shard that are unpacked and sorted together.
+KEYS_AT_ONCE = 1_000_000
 #: Beyond this many shards their tasks grow instead, so that a chunk never sends rows of a few keys.
 MAX_SHARD_BITS = 17
 #: Bytes of text in a chunk, beyond which a new one starts.
@@ -37,7 +40,7 @@ def pack(values: np.ndarray) -> bytes:
     """Whole numbers as compressed bytes: first all lowest bytes, then all second ones, and so on."""
     import zstandard
 
-    return zstandard.compress(b"".join((values >> 8 * plane).astype(np.uint8).tobytes() for plane in range(8)), 1)
+    return zstandard.compress(np.ascontiguousarray(values, dtype="<i8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 
 def unpack(data: bytes) -> np.ndarray:
@@ -75,6 +78,19 @@ def distinct_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return found, inverse
 
 
+def add_counts(keys: np.ndarray, amounts: np.ndarray, more: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ascending distinct `keys` and their amounts with those of `more` added, which are ascending and distinct too.
+
+    `amounts` may be changed in place.  Nothing is sorted, so few added keys cost little.
+    """
+    place = np.searchsorted(keys, more)
+    known = place < len(keys)
+    known[known] = keys[place[known]] == more[known]
+    amounts[place[known]] += counts[known]
+    place = place[~known]
+    return np.insert(keys, place, more[~known]), np.insert(amounts, place, counts[~known])
+
+
 def give_back_memory() -> None:
     """Return freed memory to the system; Arrow and C libraries otherwise keep the most that a past task needed."""
     import pyarrow as pa
@@ -121,8 +137,9 @@ def ask(chunk: int, keys: np.ndarray, amounts: np.ndarray, bits: int, key_bits:
     """The rows in which a chunk asks for its keys (ascending, distinct) and adds its own amounts to them."""
     import pyarrow as pa
 
-    shards, first = np.unique(keys >> (key_bits - bits), return_index=True)
-    ranges = list(zip(first.tolist(), [*first[1:].tolist(), len(keys)], strict=True))
+    lead = keys >> (key_bits - bits)
+    first = np.flatnonzero(np.diff(lead, prepend=-1))
+    shards, ranges = lead[first], list(pairwise([*first.tolist(), len(keys)]))
     return pa.RecordBatch.from_pydict({
         "chunk": pa.array([chunk] * len(ranges), pa.int64()),
         "shard": pa.array(shards, pa.int64()),
@@ -131,6 +148,24 @@ def ask(chunk: int, keys: np.ndarray, amounts: np.ndarray, bits: int, key_bits:
     })
 
 
+def total_amounts(table) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in a shard's requests, ascending, and the sums of their amounts; few requests are unpacked at a time."""
+    give_back_memory()
+    found, totals = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+    keys, amounts, waiting = [], [], 0
+    for i in range(len(table)):
+        keys.append(np.cumsum(unpack(table["keys"][i].as_py())))
+        amounts.append(unpack(table["amounts"][i].as_py()))
+        waiting += len(keys[-1])
+        if waiting >= KEYS_AT_ONCE or i == len(table) - 1:
+            more, place = distinct_keys(np.concatenate(keys))
+            sums = np.zeros(len(more), dtype=np.int64)
+            np.add.at(sums, place, np.concatenate(amounts))
+            found, totals = add_counts(found, totals, more, sums)
+            keys, amounts, waiting = [], [], 0
+    return found, totals
+
+
 def answer(requests: DataFrame, resolve: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None, tally: Callable[[np.ndarray, np.ndarray], int] | None = None) -> DataFrame:
     """Totals over all chunks for each row of `requests`.
 
@@ -141,20 +176,14 @@ def answer(requests: DataFrame, resolve: Callable[[np.ndarray, np.ndarray], np.n
     def add_up(table):
         import pyarrow as pa
 
-        give_back_memory()
-        keys = [np.cumsum(unpack(x)) for x in table["keys"].to_pylist()]
-        amounts = np.concatenate([unpack(x) for x in table["amounts"].to_pylist()])
-        ends = np.cumsum([len(x) for x in keys])
-        found, place = distinct_keys(np.concatenate(keys))
-        del keys
-        totals = np.zeros(len(found), dtype=np.int64)
-        np.add.at(totals, place, amounts)
-        values = (resolve(found, totals) if resolve else totals)[place]
+        found, totals = total_amounts(table)
+        values = resolve(found, totals) if resolve else totals
+        answers = [pack(values[np.searchsorted(found, np.cumsum(unpack(keys.as_py())))]) for keys in table["keys"]]
         return pa.table({
             "chunk": table["chunk"],
             "shard": table["shard"],
-            "totals": pa.array([pack(x) for x in np.split(values, ends[:-1])], pa.binary()),
-            "tally": pa.array([tally(found, totals) if tally else 0, *[0] * (len(ends) - 1)], pa.int64()),
+            "totals": pa.array(answers, pa.binary()),
+            "tally": pa.array([tally(found, totals) if tally else 0, *[0] * (len(answers) - 1)], pa.int64()),
         })
 
     return requests.groupBy("shard").applyInArrow(add_up, ANSWERS)

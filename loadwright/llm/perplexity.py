@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.llm.keys import sent_if_few
-from loadwright.llm.lookups import REQUESTS, answer, answers_in_order, ask, distinct_keys, pack, shard_bits, text_chunks, unpack
+from loadwright.llm.lookups import REQUESTS, add_counts, answer, answers_in_order, ask, distinct_keys, give_back_memory, pack, shard_bits, text_chunks, total_amounts, unpack
 from loadwright.session import run_folder
 
 #: Bytes in the longest n-grams: more than most words with their space, so that the order of words counts.
@@ -26,6 +26,8 @@ KEY_BITS = 8 * ORDER
 CHUNK_BYTES = 12_000_000
 #: Texts are counted and scored in runs of about this size, which bounds a task's memory.
 RUN_BYTES = 500_000
+#: N-grams of a shard that are worked on together, for the same reason; more if they have the same last context bytes.
+KEYS_AT_ONCE = 250_000
 #: The two bytes before an n-gram's last one lead its key, scrambled so that shards get like shares.
 SCRAMBLE = 0x9E37
 UNSCRAMBLE = pow(SCRAMBLE | 1, -1, 1 << 16)
@@ -75,6 +77,17 @@ def in_runs(texts: list[bytes]) -> Iterator[tuple[int, int]]:
             first, size = last, 0
 
 
+def count_ngrams(texts: list[bytes], trusted: list[bool | None]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams of all texts in ascending order, and how often trusted ones have each."""
+    keys, amounts = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+    for first, last in in_runs(texts):
+        own = np.repeat(np.array([bool(x) for x in trusted[first:last]], dtype=np.int64), [len(text) for text in texts[first:last]])
+        found, place = distinct_keys(ngram_keys(texts[first:last]))
+        counts = np.bincount(place, weights=own, minlength=len(found)).astype(np.int64)
+        keys, amounts = add_counts(keys, amounts, found, counts)
+    return keys, amounts
+
+
 def pack_chunks(docs: DataFrame) -> DataFrame:
     """Chunks of `docs` (doc_id, lang, trusted, text), with their distinct n-grams and how often trusted text has each."""
 
@@ -84,15 +97,14 @@ def pack_chunks(docs: DataFrame) -> DataFrame:
 
         kinds = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.string()), pa.list_(pa.bool_()), pa.list_(pa.int64()), *[pa.binary()] * 3, pa.int64()]
         names = [field.split()[0] for field in CHUNKS.split(", ")]
-        for chunk, (doc_ids, langs, trusted, texts) in text_chunks(batches, CHUNK_BYTES):
-            keys, amounts = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
-            for first, last in in_runs(texts):
-                own = np.repeat(np.array([bool(x) for x in trusted[first:last]], dtype=np.int64), [len(text) for text in texts[first:last]])
-                found, place = distinct_keys(ngram_keys(texts[first:last]))
-                counts = np.bincount(place, weights=own, minlength=len(found)).astype(np.int64)
-                keys, place = distinct_keys(np.concatenate([keys, found]))
-                amounts = np.bincount(place, weights=np.concatenate([amounts, counts]), minlength=len(keys)).astype(np.int64)
-            values = [chunk, doc_ids, langs, trusted, [len(text) for text in texts], zstandard.compress(b"".join(texts), 9), pack(np.diff(keys, prepend=0)), pack(amounts), len(keys)]
+        for chunk, columns in text_chunks(batches, CHUNK_BYTES):
+            doc_ids, langs, trusted, texts = columns
+            packed, sizes = zstandard.compress(b"".join(texts), 9), [len(text) for text in texts]
+            keys, amounts = count_ngrams(texts, trusted)
+            columns.clear()
+            del texts  # the next chunk's texts come before this name is used again
+            values = [chunk, doc_ids, langs, trusted, sizes, packed, pack(np.diff(keys, prepend=0)), pack(amounts), len(keys)]
+            del keys, amounts
             yield pa.RecordBatch.from_arrays([pa.array([value], kind) for value, kind in zip(values, kinds, strict=True)], names=names)
 
     return docs.select("doc_id", "lang", "trusted", F.col("text").cast("binary")).mapInArrow(pack_chunk, CHUNKS)
@@ -102,6 +114,7 @@ def requests(chunks: DataFrame, bits: int, learned_only: bool = False) -> DataFr
     """What each chunk asks: all its n-grams, or those of trusted text."""
 
     def split(batches: Iterator) -> Iterator:
+        give_back_memory()
         for batch in batches:
             for chunk, keys, amounts in zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True):
                 keys, amounts = np.cumsum(unpack(keys)), unpack(amounts)
@@ -113,6 +126,16 @@ def requests(chunks: DataFrame, bits: int, learned_only: bool = False) -> DataFr
     return chunks.select("chunk", "keys", "amounts").mapInArrow(split, REQUESTS)
 
 
+def whole_contexts(keys: np.ndarray) -> Iterator[slice]:
+    """Runs of ascending n-grams of bounded size; those whose last two context bytes are the same stay together."""
+    first = 0
+    while first < len(keys):
+        context = int(keys[min(first + KEYS_AT_ONCE, len(keys)) - 1]) >> KEY_BITS - 16
+        last = int(np.searchsorted(keys, (context + 1) << KEY_BITS - 16))
+        yield slice(first, last)
+        first = last
+
+
 def by_order(keys: np.ndarray, totals: np.ndarray) -> dict[int, tuple[np.ndarray, np.ndarray]]:
     """For orders from 3: the n-grams seen in trusted text and their counts.
 
@@ -140,14 +163,14 @@ class Model:
         def tally(table):
             import pyarrow as pa
 
-            keys, place = distinct_keys(np.concatenate([np.cumsum(unpack(x)) for x in table["keys"].to_pylist()]))
-            totals = np.bincount(place, weights=np.concatenate([unpack(x) for x in table["amounts"].to_pylist()])).astype(np.int64)
+            keys, totals = total_amounts(table)
             rows = []
-            for order, (grams, counts) in by_order(keys, totals).items():
-                seen = np.bincount(counts[counts < 5], minlength=5)
-                rows += [(order, i, int(seen[i])) for i in range(1, 5)]
-            pairs = ((grams >> 8) * UNSCRAMBLE & 0xFFFF) >> 8 << 8 | grams & 255  # of the last order, 3
-            rows += [(2, int(pair), int(n)) for pair, n in zip(*np.unique(pairs, return_counts=True), strict=True)]
+            for own in whole_contexts(keys):
+                for order, (grams, counts) in by_order(keys[own], totals[own]).items():
+                    seen = np.bincount(counts[counts < 5], minlength=5)
+                    rows += [(order, i, int(seen[i])) for i in range(1, 5)]
+                pairs = ((grams >> 8) * UNSCRAMBLE & 0xFFFF) >> 8 << 8 | grams & 255  # of the last order, 3
+                rows += [(2, int(pair), int(n)) for pair, n in zip(*np.unique(pairs, return_counts=True), strict=True)]
             return pa.table([pa.array(x, pa.int64()) for x in zip(*rows, strict=True)], names=["gram_order", "gram", "n"])
 
         rows = requests.groupBy("shard").applyInArrow(tally, "gram_order long, gram long, n long").groupBy("gram_order", "gram").agg(F.sum("n").alias("n")).collect()
@@ -166,6 +189,9 @@ class Model:
 
     def surprise(self, keys: np.ndarray, totals: np.ndarray) -> np.ndarray:
         """Negative logarithms of the probabilities of a shard's n-grams, in parts of a nat."""
+        return np.concatenate([self._surprise(keys[own], totals[own]) for own in whole_contexts(keys)])
+
+    def _surprise(self, keys: np.ndarray, totals: np.ndarray) -> np.ndarray:
         nearest = (keys >> KEY_BITS - 16) * UNSCRAMBLE & 0xFFFF
         p = self.pairs[nearest >> 8, keys & 255]
         for order, (grams, counts) in sorted(by_order(keys, totals).items()):

@@ -6,8 +6,9 @@ from pathlib import Path
 import numpy as np
 from pyspark.sql import functions as F
 
+from loadwright.llm import perplexity
 from loadwright.llm.language import predict_language
-from loadwright.llm.lookups import distinct_keys
+from loadwright.llm.lookups import add_counts, distinct_keys
 from loadwright.llm.samples import labelled_features
 from loadwright.llm.tokens import load_tokenizer, tokenizer_file
 
@@ -56,3 +57,27 @@ def test_finding_distinct_keys_takes_few_copies_of_them():
         assert tracemalloc.get_traced_memory()[1] < 4.6 * keys.nbytes
     finally:
         tracemalloc.stop()
+
+
+def test_ngram_probabilities_take_few_copies_of_the_ngrams(monkeypatch):
+    rng = np.random.default_rng(5)
+    keys = np.unique(rng.integers(0, 1 << perplexity.KEY_BITS, 300_000))
+    totals = rng.integers(0, 4, len(keys))
+    model = perplexity.Model.__new__(perplexity.Model)
+    model.pairs, model.discounts = np.full((256, 256), 1 / 256), {order: np.array([0, 0.5, 1, 1.5]) for order in range(3, 8)}
+    together = model.surprise(keys, totals)
+    monkeypatch.setattr(perplexity, "KEYS_AT_ONCE", 10_000, raising=False)
+    tracemalloc.start()
+    try:
+        in_parts = model.surprise(keys, totals)
+        assert tracemalloc.get_traced_memory()[1] < 4 * keys.nbytes
+    finally:
+        tracemalloc.stop()
+    assert in_parts.tolist() == together.tolist()
+
+
+def test_counts_of_more_keys_are_added_in_order():
+    keys, amounts = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+    for more, counts in (([3, 9], [1, 2]), ([1, 3, 4, 12], [5, 6, 0, 8]), ([], []), ([9, 12], [1, 1])):
+        keys, amounts = add_counts(keys, amounts, np.array(more, dtype=np.int64), np.array(counts, dtype=np.int64))
+    assert (keys.tolist(), amounts.tolist()) == ([1, 3, 4, 9, 12], [5, 7, 0, 3, 9])
