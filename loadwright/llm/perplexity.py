@@ -10,6 +10,7 @@ and 2 have 65,536 entries at most and go to every task.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -17,13 +18,13 @@ from pyspark.sql import functions as F
 
 from loadwright.llm.keys import sent_if_few
 from loadwright.llm.lookups import REQUESTS, add_counts, answer, answers_in_order, ask, distinct_keys, give_back_memory, pack, shard_bits, text_chunks, total_amounts, unpack
-from loadwright.session import run_folder
+from loadwright.session import run_folder, unique_suffix
 
 #: Bytes in the longest n-grams: more than most words with their space, so that the order of words counts.
 ORDER = 7
 KEY_BITS = 8 * ORDER
-#: Bytes of text in a chunk, beyond which a new one starts.
-CHUNK_BYTES = 12_000_000
+#: Bytes of text in a chunk, beyond which a new one starts.  The larger a chunk, the fewer n-grams it asks for per byte.
+CHUNK_BYTES = 32_000_000
 #: Texts are counted and scored in runs of about this size, which bounds a task's memory.
 RUN_BYTES = 500_000
 #: N-grams of a shard that are worked on together, for the same reason; more if they have the same last context bytes.
@@ -67,12 +68,12 @@ def shortened(keys: np.ndarray, order: int) -> np.ndarray:
     return keys >> 8 * (ORDER - order + 1) << 8 | keys & 255
 
 
-def in_runs(texts: list[bytes]) -> Iterator[tuple[int, int]]:
-    """First and last place of runs of texts of bounded size."""
+def in_runs(sizes: list[int]) -> Iterator[tuple[int, int]]:
+    """First and last place of runs of texts whose sizes together are bounded."""
     first = size = 0
-    for last, text in enumerate(texts, 1):
-        size += len(text)
-        if size >= RUN_BYTES or last == len(texts):
+    for last, added in enumerate(sizes, 1):
+        size += added
+        if size >= RUN_BYTES or last == len(sizes):
             yield first, last
             first, size = last, 0
 
@@ -80,7 +81,7 @@ def in_runs(texts: list[bytes]) -> Iterator[tuple[int, int]]:
 def count_ngrams(texts: list[bytes], trusted: list[bool | None]) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-grams of all texts in ascending order, and how often trusted ones have each."""
     keys, amounts = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
-    for first, last in in_runs(texts):
+    for first, last in in_runs([len(text) for text in texts]):
         own = np.repeat(np.array([bool(x) for x in trusted[first:last]], dtype=np.int64), [len(text) for text in texts[first:last]])
         found, place = distinct_keys(ngram_keys(texts[first:last]))
         counts = np.bincount(place, weights=own, minlength=len(found)).astype(np.int64)
@@ -110,6 +111,20 @@ def pack_chunks(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "lang", "trusted", F.col("text").cast("binary")).mapInArrow(pack_chunk, CHUNKS)
 
 
+def stored_chunks(chunks: DataFrame, path: str) -> DataFrame:
+    """Write `chunks` to a new folder and read them back, laid out by chunk.
+
+    So texts stay where they are when the answers to their chunk come; a shuffle would store them a second time.
+    Only tables can have such a layout, so the folder is one until it is opened.
+    """
+    spark, name = chunks.sparkSession, f"chunks_{unique_suffix()}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    chunks.write.format("parquet").option("path", path).bucketBy(buckets, "chunk").saveAsTable(name)
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # its files stay, since they lie in a folder of their own
+    return stored
+
+
 def requests(chunks: DataFrame, bits: int, learned_only: bool = False) -> DataFrame:
     """What each chunk asks: all its n-grams, or those of trusted text."""
 
@@ -218,9 +233,7 @@ def document_perplexity(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     keys = trusted.select("doc_id").where("doc_id IS NOT NULL").distinct().withColumn("trusted", F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT_OF)) != 0)
     marked = docs.select("doc_id", F.col("lang").cast("string"), F.col("text").cast("string")).join(sent_if_few(keys), "doc_id", "left")
-    folder = run_folder(spark, "perplexity")
-    pack_chunks(marked).write.parquet(f"{folder}/chunks")
-    chunks = spark.read.schema(CHUNKS).parquet(f"{folder}/chunks")
+    chunks = stored_chunks(pack_chunks(marked), run_folder(spark, "perplexity"))
     bits = shard_bits(chunks.agg(F.coalesce(F.sum("n_keys"), F.lit(0))).first()[0])
     model = Model(requests(chunks, bits, learned_only=True))
     answers = answer(requests(chunks, bits), resolve=model.surprise)
@@ -231,11 +244,10 @@ def document_perplexity(docs: DataFrame, trusted: DataFrame) -> DataFrame:
         import zstandard
 
         row = table.to_pylist()[0]
-        text, ends = zstandard.decompress(row["packed"]), np.cumsum(row["sizes"]).tolist()
-        texts = [text[end - size : end] for end, size in zip(ends, row["sizes"], strict=True)]
-        keys, surprise, found = np.cumsum(unpack(row["keys"])), answers_in_order(answers), []
-        for first, last in in_runs(texts):
-            own, place = distinct_keys(ngram_keys(texts[first:last]))
+        text, ends = memoryview(zstandard.decompress(row.pop("packed"))), np.append(0, np.cumsum(row["sizes"], dtype=np.int64)).tolist()
+        keys, surprise, found = np.cumsum(unpack(row.pop("keys"))), answers_in_order(answers), []
+        for first, last in in_runs(row["sizes"]):
+            own, place = distinct_keys(ngram_keys([text[a:b] for a, b in pairwise(ends[first : last + 1])]))
             before = np.append(0, np.cumsum(surprise[np.searchsorted(keys, own)][place]))
             stops = np.cumsum(row["sizes"][first:last])
             found += (before[stops] - before[stops - row["sizes"][first:last]]).tolist()

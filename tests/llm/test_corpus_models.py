@@ -72,6 +72,11 @@ def test_suffix_tree_scores_equal_a_plain_tree(spark, docs):
         assert one == pytest.approx(other, rel=1e-9)
 
 
+def test_scoring_does_not_store_texts_a_second_time(spark, docs):
+    plan = document_perplexity(docs, docs.select("doc_id"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(chunk") == 1  # that of the answers
+
+
 def test_perplexity_equals_a_plain_kneser_ney_model(spark, docs):
     found = document_perplexity(docs, docs.where("doc_id < 12").select("doc_id")).collect()
     counts = {ORDER: Counter()}
