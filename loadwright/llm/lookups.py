@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import ctypes
 from collections.abc import Callable, Iterator
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -31,6 +32,9 @@ MAX_SHARD_BITS = 17
 CHUNK_BYTES = 8_000_000
 #: Rows that are taken out of a batch together.
 ROWS_AT_ONCE = 256
+#: Bytes from which a block of memory goes back to the system when it is freed, and the C library's numbers of such options.
+LARGE_BLOCK = 6_000_000
+M_MMAP_THRESHOLD, M_TRIM_THRESHOLD = -3, -1
 
 REQUESTS = "chunk long, shard long, keys binary, amounts binary"
 ANSWERS = "chunk long, shard long, totals binary, tally long"
@@ -91,11 +95,26 @@ def add_counts(keys: np.ndarray, amounts: np.ndarray, more: np.ndarray, counts:
     return np.insert(keys, place, more[~known]), np.insert(amounts, place, counts[~known])
 
 
-def give_back_memory() -> None:
-    """Return freed memory to the system; Arrow and C libraries otherwise keep the most that a past task needed."""
+@cache
+def free_large_blocks_at_once():
+    """Have this worker return large blocks as soon as they are freed; gives the memory pool that Arrow used until then.
+
+    Otherwise a worker keeps up to the most that a task needed, also while it waits for its next task.
+    """
     import pyarrow as pa
 
-    pa.default_memory_pool().release_unused()
+    earlier = pa.default_memory_pool()
+    pa.set_memory_pool(pa.system_memory_pool())
+    set_option = getattr(ctypes.CDLL(None), "mallopt", None)
+    if set_option:
+        set_option(M_MMAP_THRESHOLD, LARGE_BLOCK)
+        set_option(M_TRIM_THRESHOLD, 2 * LARGE_BLOCK)
+    return earlier
+
+
+def give_back_memory() -> None:
+    """Return freed memory to the system; Arrow and C libraries otherwise keep the most that a past task needed."""
+    free_large_blocks_at_once().release_unused()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
     if trim:
         trim(0)

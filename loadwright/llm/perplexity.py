@@ -79,12 +79,13 @@ def in_runs(sizes: list[int]) -> Iterator[tuple[int, int]]:
 
 
 def count_ngrams(texts: list[bytes], trusted: list[bool | None]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct n-grams of all texts in ascending order, and how often trusted ones have each."""
+    """The distinct n-grams of all texts in ascending order, and how often trusted ones have each; takes the texts out of their list."""
     keys, amounts = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
     for first, last in in_runs([len(text) for text in texts]):
         own = np.repeat(np.array([bool(x) for x in trusted[first:last]], dtype=np.int64), [len(text) for text in texts[first:last]])
         found, place = distinct_keys(ngram_keys(texts[first:last]))
         counts = np.bincount(place, weights=own, minlength=len(found)).astype(np.int64)
+        texts[first:last] = [b""] * (last - first)
         keys, amounts = add_counts(keys, amounts, found, counts)
     return keys, amounts
 
@@ -105,8 +106,10 @@ def pack_chunks(docs: DataFrame) -> DataFrame:
             columns.clear()
             del texts  # the next chunk's texts come before this name is used again
             values = [chunk, doc_ids, langs, trusted, sizes, packed, pack(np.diff(keys, prepend=0)), pack(amounts), len(keys)]
-            del keys, amounts
+            del keys, amounts, packed
             yield pa.RecordBatch.from_arrays([pa.array([value], kind) for value, kind in zip(values, kinds, strict=True)], names=names)
+            values.clear()
+            give_back_memory()  # also after the last chunk: an idle worker needs none
 
     return docs.select("doc_id", "lang", "trusted", F.col("text").cast("binary")).mapInArrow(pack_chunk, CHUNKS)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from loadwright.llm import perplexity
 from loadwright.llm.language import predict_language
-from loadwright.llm.lookups import add_counts, distinct_keys
+from loadwright.llm.lookups import add_counts, distinct_keys, give_back_memory
 from loadwright.llm.samples import labelled_features
 from loadwright.llm.tokens import load_tokenizer, tokenizer_file
 
@@ -49,6 +49,26 @@ def test_learning_languages_frees_tokenizers_of_earlier_steps(spark):
     assert held.tolist() == [[0]]
 
 
+def test_idle_workers_keep_no_large_blocks(spark):
+    def resident():
+        return int(Path("/proc/self/statm").read_text().split()[1]) * os.sysconf("SC_PAGE_SIZE")
+
+    def use(batches):
+        import pyarrow as pa
+
+        give_back_memory()
+        for _ in batches:
+            for size in (30_000_000, 20_000_000):  # C libraries keep blocks up to the largest one freed so far
+                del [np.ones(size, dtype=np.int8)][:]
+            before = resident()
+            blocks = [np.ones(20_000_000, dtype=np.int8) for _ in range(5)]
+            last = np.ones(1000, dtype=np.int8)  # lies behind them and would hold them
+            del blocks
+            yield pa.RecordBatch.from_pydict({"kept": [resident() - before + 0 * len(last)]})
+
+    assert spark.range(1).coalesce(1).mapInArrow(use, "kept long").first().kept < 10_000_000
+
+
 def test_finding_distinct_keys_takes_few_copies_of_them():
     keys = np.arange(200_000, dtype=np.int64) * 7919 % 150_000 << 30
     tracemalloc.start()
